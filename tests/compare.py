@@ -27,11 +27,9 @@ def _norm(v):
             v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
         return v
     if isinstance(v, dict):
-        return tuple((k, _norm(x)) for k, x in v.items())
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple((k, _norm(x)) for k, x in v.asDict().items())
     return v
 
 

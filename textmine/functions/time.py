@@ -9,7 +9,7 @@ DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 def utc_timestamp(ts) -> Column:
     """Wall-clock UTC time of an instant, as a timestamp without time zone."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.convert_timezone(F.lit("UTC"), c)
+    return F.convert_timezone(None, F.lit("UTC"), c)
 
 
 def utc_date(ts) -> Column:
@@ -25,7 +25,7 @@ def utc_month(ts) -> Column:
 def parse_day(text) -> Column:
     """Date of a ``YYYY-MM-DD`` text, null when it is not a valid date."""
     c = F.col(text) if isinstance(text, str) else text
-    return F.when(c.rlike(DAY_PATTERN), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(DAY_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def day_end_utc(day) -> Column:
