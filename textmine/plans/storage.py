@@ -20,9 +20,19 @@ def bucket_of(key: str, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
+def buckets_of(path: str) -> int:
+    """Bucket count of a table written by :func:`write_bucketed`, which
+    records it as the last component of the table's folder name."""
+    return int(path.rstrip("/").rsplit("-b", 1)[1])
+
+
 def write_bucketed(df: DataFrame, name: str, key: str, buckets: int = DEFAULT_BUCKETS) -> str:
-    """Write a new bucketed table under the shared folder; returns its path."""
-    path = new_table_path(df.sparkSession, name)
+    """Write a new bucketed table under the shared folder; returns its path.
+
+    The bucket count is part of the folder name, so later updates place new
+    keys in the same buckets without being told the count again.
+    """
+    path = f"{new_table_path(df.sparkSession, name)}-b{buckets}"
     (df.withColumn("bucket", bucket_of(key, buckets))
        .repartition("bucket").write.partitionBy("bucket").parquet(path))
     return path
@@ -33,13 +43,14 @@ def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
 
 
 def replace_keys(spark: SparkSession, path: str, key: str, touched: DataFrame,
-                 new_rows: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
+                 new_rows: DataFrame) -> None:
     """Replace all rows of the ``touched`` keys with ``new_rows``.
 
     Only the bucket partitions holding a touched key are rewritten; every
     other file of the table stays as it is.
     """
     shared_dir(spark)
+    buckets = buckets_of(path)
     stored = read_bucketed(spark, path)
     touched = touched.select(key).distinct().withColumn("bucket", bucket_of(key, buckets))
     hit = touched.select("bucket").distinct()
