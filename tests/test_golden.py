@@ -10,7 +10,8 @@ from textmine.functions.text import clean_text, clean_text_punct
 from textmine.operators import index as ix
 from textmine.operators import search, similarity
 from textmine.operators.articles import article_count
-from textmine.operators.cleaning import clean_articles, clean_articles_staged
+from textmine.operators.cleaning import (clean_articles, clean_articles_punct,
+                                         clean_articles_punct_staged, clean_articles_staged)
 from textmine.plans.file_jobs import clean_files_to_tsv
 from textmine.sources.csv import csv_scan, csv_scan_inferred
 
@@ -154,6 +155,19 @@ def test_staged_and_fused_cleaners_agree(spark):
         sorted(rows(clean_articles(df), "id", "title", "content"), key=repr)
 
 
+def test_staged_and_fused_punct_cleaners_agree(spark):
+    df = spark.createDataFrame(CORE + DIRTY, SCHEMA)
+    assert sorted(rows(clean_articles_punct_staged(df), "id", "title", "content"), key=repr) == \
+        sorted(rows(clean_articles_punct(df), "id", "title", "content"), key=repr)
+
+
+def test_batch_related_by_profiles_for_ids(core, spark):
+    tf, _ = core
+    ids = spark.createDataFrame([(1,), (99,)], "q bigint")
+    assert ranked(similarity.related_for_ids(tf, ids), "id", "similarity", "words") == \
+        ranked(similarity.related_by_top_terms(tf, 1), "id", "similarity", "words")
+
+
 def test_cleaning_is_idempotent(spark):
     df = spark.createDataFrame(CORE, SCHEMA)
     once = clean_articles(df)

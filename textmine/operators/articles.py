@@ -26,9 +26,10 @@ def drop_incomplete(articles: DataFrame) -> DataFrame:
     return articles.na.drop(subset=["id", "title", "content"])
 
 
-def fill_missing(articles: DataFrame, value: str = "null") -> DataFrame:
-    """Replace null text columns with a literal text."""
-    return articles.na.fill(value)
+def fill_missing(articles: DataFrame, value: str = "null", cols=None) -> DataFrame:
+    """Replace null text columns (all, or those in ``cols``) with a literal
+    text."""
+    return articles.na.fill(value, subset=list(cols) if cols else None)
 
 
 def cast_id(articles: DataFrame, col: str = "id") -> DataFrame:

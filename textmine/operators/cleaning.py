@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textmine.functions.ids import parse_id
+from textmine.operators.articles import fill_missing
 from textmine.functions.stopwords import ENGLISH_STOP_WORDS
-from textmine.functions.text import clean_text, clean_text_punct
+from textmine.functions.text import PUNCT_STOP_TOKENS, clean_text, clean_text_punct, word_tokens
 
 
 def strip_non_letters(df: DataFrame, cols=("title", "content")) -> DataFrame:
@@ -55,6 +56,30 @@ def join_tokens(df: DataFrame, cols=("title", "content")) -> DataFrame:
     return df.withColumns({c: F.concat_ws(" ", c) for c in cols})
 
 
+def tokenize_words(df: DataFrame, cols=("title", "content")) -> DataFrame:
+    """Split text into word and punctuation tokens, keeping digits and
+    non-ASCII letters."""
+    return df.withColumns({c: word_tokens(c) for c in cols})
+
+
+def remove_stopwords_punct(df: DataFrame, cols=("title", "content"),
+                           drop=PUNCT_STOP_TOKENS) -> DataFrame:
+    """Lowercase tokens and drop stop words, contraction pieces and listed
+    punctuation tokens; whole tokens only, no length filter."""
+    dropped = list(drop)
+    return df.withColumns({c: F.filter(F.transform(c, F.lower), lambda t: ~t.isin(dropped))
+                           for c in cols})
+
+
+def clean_articles_punct_staged(articles: DataFrame, cols=("title", "content")) -> DataFrame:
+    """The punctuation-aware cleaner as separate stages; equal to
+    :func:`clean_articles_punct`."""
+    df = fill_missing(articles.select("id", *cols), cols=cols)
+    for stage in (tokenize_words, remove_stopwords_punct, join_tokens):
+        df = stage(df, cols)
+    return df
+
+
 def clean_articles_staged(articles: DataFrame) -> DataFrame:
     """The main cleaner as separate stages; equal to :func:`clean_articles`
     on the text columns, kept to document and test what the fused form
