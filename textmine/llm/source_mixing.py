@@ -35,7 +35,10 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: float) -> np.nda
         if take[i] < counts[i] and lengths[i] <= rest:
             take[i] += 1
             rest -= int(lengths[i])
-    return take + _knapsack(lengths, counts - take, max(rest, 0))
+    take += _knapsack(lengths, counts - take, max(rest, 0))
+    if budget <= KNAPSACK_WORDS and int((lengths * take).sum()) != int(round(budget)):
+        return _knapsack(lengths, counts, int(round(budget)))  # few documents: try them all
+    return take
 
 
 def _knapsack(lengths: np.ndarray, free: np.ndarray, rest: int) -> np.ndarray:
