@@ -10,8 +10,7 @@ from textmine.functions.text import clean_text, clean_text_punct
 from textmine.operators import index as ix
 from textmine.operators import search, similarity
 from textmine.operators.articles import article_count
-from textmine.operators.cleaning import (clean_articles, clean_articles_punct,
-                                         clean_articles_punct_staged, clean_articles_staged)
+from textmine.operators.cleaning import (clean_articles, clean_articles_punct)
 from textmine.plans.file_jobs import clean_files_to_tsv
 from textmine.sources.csv import csv_scan, csv_scan_inferred
 
@@ -149,18 +148,6 @@ def test_clean_articles_keeps_null_ids_and_drops_missing_text(spark):
     assert len(got) == 6
 
 
-def test_staged_and_fused_cleaners_agree(spark):
-    df = spark.createDataFrame(CORE + [r for r in DIRTY if r[1] and r[2]], SCHEMA)
-    assert sorted(rows(clean_articles_staged(df), "id", "title", "content"), key=repr) == \
-        sorted(rows(clean_articles(df), "id", "title", "content"), key=repr)
-
-
-def test_staged_and_fused_punct_cleaners_agree(spark):
-    df = spark.createDataFrame(CORE + DIRTY, SCHEMA)
-    assert sorted(rows(clean_articles_punct_staged(df), "id", "title", "content"), key=repr) == \
-        sorted(rows(clean_articles_punct(df), "id", "title", "content"), key=repr)
-
-
 def test_batch_related_by_profiles_for_ids(core, spark):
     tf, _ = core
     ids = spark.createDataFrame([(1,), (99,)], "q bigint")

@@ -96,11 +96,10 @@ def test_revision_stream_out_of_order_and_restart(spark):
     base = data_dir("sf0.01")
     news = spark.read.parquet(os.path.join(base, "news_articles.parquet"))
     revs, work, parts, landing = _setup(spark, "article_revisions", "received_at")
-    state = storage.write_bucketed(rev.latest_events(rev.row_events(news)), "article_state", "id",
-                                   buckets=8)
+    state = storage.write_versioned(rev.latest_events(rev.row_events(news)), "article_state")
     quarantine, ckpt = os.path.join(work, "quarantine"), os.path.join(work, "ckpt")
     _run_twice(spark, lambda: streams.apply_revisions(
         streams.read_stream(spark, landing, revs.schema, files_per_batch=1), state, quarantine,
         ckpt), parts, landing)
-    got = rev.current_articles(storage.read_bucketed(spark, state))
+    got = rev.current_articles(storage.read_versioned(spark, state))
     assert rows_of_spark(got) == rows_of_spark(rev.apply_article_revisions(news, revs))

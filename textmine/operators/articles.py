@@ -14,34 +14,12 @@ from pyspark.sql import functions as F
 from textmine.functions.ids import parse_id
 
 
-def project_articles(df: DataFrame, id_col: str = "id", title_col: str = "title",
-                     content_col: str = "content") -> DataFrame:
-    """Keep and name the three article columns."""
-    return df.select(F.col(id_col).alias("id"), F.col(title_col).alias("title"),
-                     F.col(content_col).alias("content"))
-
-
-def drop_incomplete(articles: DataFrame) -> DataFrame:
-    """Drop rows where any of id, title or content is null."""
-    return articles.na.drop(subset=["id", "title", "content"])
-
-
 def fill_missing(articles: DataFrame, value: str = "null", cols=None) -> DataFrame:
     """Replace null text columns (all, or those in ``cols``) with a literal
     text."""
     return articles.na.fill(value, subset=list(cols) if cols else None)
 
 
-def cast_id(articles: DataFrame, col: str = "id") -> DataFrame:
-    """Make the id a 64-bit integer; an unparsable id becomes null."""
-    return articles.withColumn(col, parse_id(col))
-
-
-def drop_null_ids(df: DataFrame, col: str = "id") -> DataFrame:
-    """Remove rows whose id did not parse."""
-    return df.where(F.col(col).isNotNull())
-
-
 def usable_articles(news: DataFrame, *extra: str) -> DataFrame:
     """Usable delivered rows with the parsed id: ``id, title, content`` plus
     any ``extra`` columns. Repeated rows stay."""

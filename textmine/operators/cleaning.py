@@ -17,80 +17,6 @@ from textmine.functions.stopwords import ENGLISH_STOP_WORDS
 from textmine.functions.text import PUNCT_STOP_TOKENS, clean_text, clean_text_punct, word_tokens
 
 
-def strip_non_letters(df: DataFrame, cols=("title", "content")) -> DataFrame:
-    """Turn every character that is not an ASCII letter or white space into
-    a space, then lowercase."""
-    return df.withColumns({c: F.lower(F.regexp_replace(c, r"[^A-Za-z\s]", " ")) for c in cols})
-
-
-def drop_single_letters(df: DataFrame, cols=("title", "content")) -> DataFrame:
-    """Blank out one-letter words."""
-    return df.withColumns({c: F.regexp_replace(c, r"\b[a-z]\b", " ") for c in cols})
-
-
-def squeeze_spaces(df: DataFrame, cols=("title", "content")) -> DataFrame:
-    """Trim and collapse runs of spaces; tabs and newlines stay."""
-    return df.withColumns({c: F.regexp_replace(F.trim(c), " {2,}", " ") for c in cols})
-
-
-def tokenize_whitespace(df: DataFrame, cols=("title", "content")) -> DataFrame:
-    """Lowercase and split at each white-space character."""
-    return df.withColumns({c: F.split(F.lower(c), r"\s") for c in cols})
-
-
-def remove_stopwords(df: DataFrame, cols=("title", "content"),
-                     stop_words=ENGLISH_STOP_WORDS) -> DataFrame:
-    """Remove stop words from token arrays, ignoring case, keeping order and
-    repeats."""
-    words = list(stop_words)
-    return df.withColumns({c: F.filter(c, lambda w: ~F.lower(w).isin(words)) for c in cols})
-
-
-def filter_short_tokens(df: DataFrame, cols=("title", "content"), min_len: int = 2) -> DataFrame:
-    """Drop tokens shorter than ``min_len``."""
-    return df.withColumns({c: F.filter(c, lambda w: F.length(w) >= min_len) for c in cols})
-
-
-def join_tokens(df: DataFrame, cols=("title", "content")) -> DataFrame:
-    """Join token arrays with single spaces; no tokens gives ``""``."""
-    return df.withColumns({c: F.concat_ws(" ", c) for c in cols})
-
-
-def tokenize_words(df: DataFrame, cols=("title", "content")) -> DataFrame:
-    """Split text into word and punctuation tokens, keeping digits and
-    non-ASCII letters."""
-    return df.withColumns({c: word_tokens(c) for c in cols})
-
-
-def remove_stopwords_punct(df: DataFrame, cols=("title", "content"),
-                           drop=PUNCT_STOP_TOKENS) -> DataFrame:
-    """Lowercase tokens and drop stop words, contraction pieces and listed
-    punctuation tokens; whole tokens only, no length filter."""
-    dropped = list(drop)
-    return df.withColumns({c: F.filter(F.transform(c, F.lower), lambda t: ~t.isin(dropped))
-                           for c in cols})
-
-
-def clean_articles_punct_staged(articles: DataFrame, cols=("title", "content")) -> DataFrame:
-    """The punctuation-aware cleaner as separate stages; equal to
-    :func:`clean_articles_punct`."""
-    df = fill_missing(articles.select("id", *cols), cols=cols)
-    for stage in (tokenize_words, remove_stopwords_punct, join_tokens):
-        df = stage(df, cols)
-    return df
-
-
-def clean_articles_staged(articles: DataFrame) -> DataFrame:
-    """The main cleaner as separate stages; equal to :func:`clean_articles`
-    on the text columns, kept to document and test what the fused form
-    does."""
-    df = articles.na.drop(subset=["id", "title", "content"])
-    for stage in (strip_non_letters, drop_single_letters, squeeze_spaces, tokenize_whitespace,
-                  remove_stopwords, filter_short_tokens, join_tokens):
-        df = stage(df)
-    return df.select(parse_id("id").alias("id"), "title", "content")
-
-
 def clean_articles(articles: DataFrame, stop_words=ENGLISH_STOP_WORDS,
                    extra=()) -> DataFrame:
     """Main cleaner: rows with raw id, title and content present, id parsed

@@ -6,11 +6,11 @@ from __future__ import annotations
 from textmine.operators import articles as art
 from textmine.operators import cleaning, duplicates, monitoring
 from textmine.plans.index_jobs import write_table
-from textmine.sources.tables import news_articles, publications, spread
+from textmine.sources.tables import news_articles, publications
 
 
 def _news(spark, base_dir):
-    return spread(news_articles(spark, base_dir))
+    return news_articles(spark, base_dir)
 
 
 def clean_articles(spark, base_dir):

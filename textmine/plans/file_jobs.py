@@ -34,5 +34,5 @@ def clean_files_to_tsv(spark: SparkSession, in_dir: str, out_dir: str,
     cleaned = (rows.where(rows.content.isNotNull())
                    .select("source_file", "id", "title", clean_text_punct("content").alias("content")))
     csv.tsv_export(cleaned, out_dir)
-    return spark.read.options(sep="\t", header=True, escape='"').csv(out_dir) \
-        .select("source_file", "id", "title", "content")
+    return spark.read.options(sep="\t", header=True, escape='"', multiLine=True, nullValue=csv.NO_TEXT) \
+        .csv(out_dir).select("source_file", "id", "title", "content")

@@ -15,7 +15,7 @@ from textmine.operators import index as ix
 from textmine.operators import search
 from textmine.operators.articles import article_count as count_articles
 from textmine.session import new_table_path
-from textmine.sources.tables import news_articles, search_requests, spread
+from textmine.sources.tables import news_articles, search_requests
 
 # Parameters of the single-word and single-article jobs.
 SEARCH_WORD = "groatfaix"
@@ -25,7 +25,7 @@ TOP_K = 5
 
 def load_index(spark: SparkSession, base_dir: str):
     """``(news, tf, catalog)`` for the corpus in ``base_dir``."""
-    news = spread(news_articles(spark, base_dir))
+    news = news_articles(spark, base_dir)
     tf, catalog = ix.build_index(news)
     return news, tf, catalog
 
@@ -119,7 +119,7 @@ def keyword_search(spark, base_dir):
 
 def title_keyword_search(spark, base_dir):
     """The five articles whose titles use the search word most."""
-    news = spread(news_articles(spark, base_dir))
+    news = news_articles(spark, base_dir)
     return search.title_keyword_search(news, SEARCH_WORD, TOP_K)
 
 

@@ -8,7 +8,7 @@ from textmine.operators import index as ix
 from textmine.operators import revisions as rev
 from textmine.plans import storage
 from textmine.plans.index_jobs import write_table
-from textmine.sources.tables import article_revisions, news_articles, spread
+from textmine.sources.tables import article_revisions, news_articles
 
 
 def orphan_revisions(spark, base_dir):
@@ -19,45 +19,54 @@ def orphan_revisions(spark, base_dir):
 def store_article_state(news):
     """Write the winning event of every article id (the current-articles
     table with the key of the event behind each row); returns its path."""
-    return storage.write_bucketed(rev.latest_events(rev.row_events(news)), "article_state", "id")
+    return storage.write_versioned(rev.latest_events(rev.row_events(news)), "article_state")
 
 
 def merge_revisions(spark, state_path, revisions):
-    """Merge a batch of revisions into the stored state in place: quarantine
-    the invalid ones, rewrite only the buckets of touched ids, keep deletes
-    as tombstones. Returns the quarantined rows and the touched ids."""
+    """Merge a batch of revisions into the stored state: quarantine the
+    invalid ones, write new rows for the touched ids only, keep deletes as
+    tombstones. Returns the quarantined rows and the touched ids."""
     quarantine = write_table(rev.quarantined_revisions(revisions), "revision_quarantine")
-    changed, touched = rev.merge_events(storage.read_bucketed(spark, state_path), revisions)
-    storage.replace_keys(spark, state_path, "id", touched, changed)
+    changed, touched = rev.merge_events(storage.read_versioned(spark, state_path), revisions)
+    storage.apply_run(spark, state_path, "id", touched, changed)
     return quarantine, touched
 
 
 def apply_article_revisions(spark, base_dir):
     """Current articles after merging the revision feed:
     ``(id, title, content, updated_at)``."""
-    state = store_article_state(spread(news_articles(spark, base_dir)))
+    state = store_article_state(news_articles(spark, base_dir))
     merge_revisions(spark, state, article_revisions(spark, base_dir))
-    return rev.current_articles(storage.read_bucketed(spark, state))
+    return rev.current_articles(storage.read_versioned(spark, state))
 
 
-def incremental_index_update(spark, base_dir):
-    """The term-count table brought up to date after the revision feed.
-
-    The index of the delivered rows is stored bucketed by id; only ids with
-    a valid revision get new rows (from their single current title and
-    content), deleted ids lose theirs, and the buckets holding them are the
-    only files rewritten. The title catalogue is updated the same way.
-    """
-    news = spread(news_articles(spark, base_dir))
-    revisions = article_revisions(spark, base_dir)
+def store_index(news):
+    """Write the term counts, title catalogue and inverted index of delivered
+    rows so that later runs can change them; returns their paths."""
     tf, catalog = ix.build_index(news)
-    tf_path = storage.write_bucketed(tf, "term_counts", "id")
-    catalog_path = storage.write_bucketed(catalog, "title_catalog", "id")
-    state = store_article_state(news)
-    _, touched = merge_revisions(spark, state, revisions)
-
-    current = rev.current_articles(storage.read_bucketed(spark, state)).join(touched, "id", "left_semi")
-    fresh_tf = ix.term_frequency(ix.explode_terms(current))
-    storage.replace_keys(spark, tf_path, "id", touched, fresh_tf)
-    storage.replace_keys(spark, catalog_path, "id", touched, current.select("id", "title"))
-    return storage.read_bucketed(spark, tf_path).select("id", "term", F.col("tf").cast("bigint"))
+    counts = storage.write_versioned(tf, "term_counts")
+    stored = storage.read_versioned(news.sparkSession, counts)
+    return {"counts": counts, "catalog": storage.write_versioned(catalog, "title_catalog"),
+            "postings": storage.write_versioned(ix.sorted_postings(stored), "inverted_index")}
+
+
+def update_index(spark, index, state_path, touched):
+    """Bring the stored index tables up to date with the article state: the
+    touched ids get rows from their single current title and content, deleted
+    ones get none. No other id's rows are written."""
+    current = (rev.current_articles(storage.read_versioned(spark, state_path))
+               .join(touched, "id", "left_semi"))
+    fresh = ix.term_frequency(ix.explode_terms(current))
+    storage.apply_run(spark, index["counts"], "id", touched, fresh)
+    storage.apply_run(spark, index["postings"], "id", touched, ix.sorted_postings(fresh))
+    storage.apply_run(spark, index["catalog"], "id", touched, current.select("id", "title"))
+
+
+def incremental_index_update(spark, base_dir):
+    """The term-count table brought up to date after the revision feed."""
+    news = news_articles(spark, base_dir)
+    index, state = store_index(news), store_article_state(news)
+    _, touched = merge_revisions(spark, state, article_revisions(spark, base_dir))
+    update_index(spark, index, state, touched)
+    return (storage.read_versioned(spark, index["counts"])
+            .select("id", "term", F.col("tf").cast("bigint")))

@@ -1,63 +1,76 @@
-"""Stored tables that are updated in place.
+"""Stored tables that change by runs.
 
-A table is written as Parquet partitioned by ``bucket = pmod(xxhash64(key),
-buckets)``. An update computes the new rows of the buckets it touches,
-materializes them as a checkpoint (so the write does not read the files it
-replaces), and overwrites only those bucket partitions.
+Every update writes only the ids it touched and their new rows, in files of
+its own, and is published last by one small file. Readers take each id's rows
+from the newest published run that touched it; a touched id without rows is
+deleted. Nothing is overwritten or removed, so a run that stops half-way
+leaves the table as it was, and a run that is repeated changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+import uuid
 
-from textmine.session import new_table_path, shared_dir
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-DEFAULT_BUCKETS = 64
+from textmine.session import new_table_path
 
 
-def bucket_of(key: str, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+def published_runs(spark: SparkSession, path: str) -> dict[int, str]:
+    """The file group of each published run; the first publication counts."""
+    found: dict[int, str] = {}
+    for run, group in spark.read.parquet(f"{path}/published").select("run", "files").orderBy(
+            "run", "at", "files").collect():
+        found.setdefault(run, group)
+    return found
 
 
-def buckets_of(path: str) -> int:
-    """Bucket count of a table written by :func:`write_bucketed`, which
-    records it as the last component of the table's folder name."""
-    return int(path.rstrip("/").rsplit("-b", 1)[1])
+def _publish(spark: SparkSession, path: str, run: int, group: str) -> None:
+    spark.range(1).select(F.lit(run).cast("long").alias("run"), F.lit(group).alias("files"),
+                          F.current_timestamp().alias("at")) \
+        .coalesce(1).write.mode("append").parquet(f"{path}/published")
 
 
-def write_bucketed(df: DataFrame, name: str, key: str, buckets: int = DEFAULT_BUCKETS) -> str:
-    """Write a new bucketed table under the shared folder; returns its path.
-
-    The bucket count is part of the folder name, so later updates place new
-    keys in the same buckets without being told the count again.
-    """
-    path = f"{new_table_path(df.sparkSession, name)}-b{buckets}"
-    (df.withColumn("bucket", bucket_of(key, buckets))
-       .repartition("bucket").write.partitionBy("bucket").parquet(path))
+def write_versioned(df: DataFrame, name: str) -> str:
+    """Write a new table under the shared folder as run 0; returns its path."""
+    path = new_table_path(df.sparkSession, name)
+    df.write.parquet(f"{path}/rows/first")
+    _publish(df.sparkSession, path, 0, "first")
     return path
 
 
-def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
-def replace_keys(spark: SparkSession, path: str, key: str, touched: DataFrame,
-                 new_rows: DataFrame) -> None:
-    """Replace all rows of the ``touched`` keys with ``new_rows``.
+def apply_run(spark: SparkSession, path: str, key: str, touched: DataFrame, rows: DataFrame,
+              run: int | None = None) -> None:
+    """Give the ``touched`` keys exactly these ``rows``.
 
-    Only the bucket partitions holding a touched key are rewritten; every
-    other file of the table stays as it is.
+    ``run`` numbers the update, from 1; a run that is published already is
+    skipped, so a repeated stream batch is harmless. Without a number the
+    update follows the newest run.
     """
-    shared_dir(spark)
-    buckets = buckets_of(path)
-    stored = read_bucketed(spark, path)
-    touched = touched.select(key).distinct().withColumn("bucket", bucket_of(key, buckets))
-    hit = touched.select("bucket").distinct()
-    kept = (stored.join(hit, "bucket", "left_semi")
-                  .join(touched.select(key), key, "left_anti"))
-    fresh = new_rows.withColumn("bucket", bucket_of(key, buckets))
-    rows = kept.unionByName(fresh.select(*kept.columns)).checkpoint(eager=True)
-    (rows.repartition("bucket").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(path))
+    runs = published_runs(spark, path)
+    run = max(runs) + 1 if run is None else run
+    if run in runs:
+        return
+    group = f"{run}-{uuid.uuid4().hex}"
+    touched.select(key).distinct().write.parquet(f"{path}/touched/{group}")
+    rows.write.parquet(f"{path}/rows/{group}")
+    _publish(spark, path, run, group)
+
+
+def read_versioned(spark: SparkSession, path: str, key: str = "id") -> DataFrame:
+    """The table as of the runs published now."""
+    runs = published_runs(spark, path)
+
+    def read(kind: str, numbers) -> DataFrame:
+        parts = [spark.read.parquet(f"{path}/{kind}/{runs[n]}").withColumn("run", F.lit(n)) for n in numbers]
+        union = parts[0]
+        for part in parts[1:]:
+            union = union.unionByName(part)
+        return union
+
+    rows, updates = read("rows", sorted(runs)), sorted(set(runs) - {0})
+    if not updates:
+        return rows.drop("run")
+    newest = read("touched", updates).groupBy(key).agg(F.max("run").alias("newest"))
+    return (rows.join(newest, key, "left").where(F.col("run") == F.coalesce("newest", F.lit(0)))
+            .drop("run", "newest"))

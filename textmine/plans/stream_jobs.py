@@ -72,12 +72,12 @@ def stream_keyword_search(spark, base_dir):
 def stream_apply_revisions(spark, base_dir):
     """The current-articles table kept up to date from the revision feed."""
     news = news_articles(spark, base_dir)
-    state = storage.write_bucketed(rev.latest_events(rev.row_events(news)), "article_state", "id")
+    state = storage.write_versioned(rev.latest_events(rev.row_events(news)), "article_state")
     root = new_table_path(spark, "stream_apply_revisions")
     _run(streams.apply_revisions(_stream_of(spark, base_dir, "article_revisions"), state,
                                  os.path.join(root, "quarantine"),
                                  os.path.join(root, "checkpoint")))
-    return rev.current_articles(storage.read_bucketed(spark, state))
+    return rev.current_articles(storage.read_versioned(spark, state))
 
 
 def windowed_trending_terms(spark, base_dir):

@@ -27,13 +27,14 @@ _DEFAULT_CONF = {
 
 
 def make_session(master: str = "local[*]", app: str = "textmine",
-                 shuffle_partitions: int = 8, conf: dict | None = None) -> SparkSession:
+                 shuffle_partitions: int | None = None, conf: dict | None = None) -> SparkSession:
     """Build (or reuse) a session with the settings the jobs are tuned for:
     adaptive execution with skew-join splitting, UTC session time and no web
     UI."""
     builder = SparkSession.builder.master(master).appName(app)
     settings = dict(_DEFAULT_CONF)
-    settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf or {})
     for key, value in settings.items():
         builder = builder.config(key, value)

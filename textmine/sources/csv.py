@@ -7,10 +7,14 @@ one is rejected as a whole.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Stands for null in no text: with it, a quoted empty field is read as empty.
+NO_TEXT = "\x00"
 ARTICLE_COLUMNS = ("id", "title", "content", "publication", "author", "published", "url")
 
 
@@ -46,7 +50,7 @@ def file_headers(spark: SparkSession, folder: str) -> DataFrame:
 def header_check(spark: SparkSession, folder: str, columns, sep: str = ",") -> DataFrame:
     """Every file of ``folder`` with ``ok`` telling whether its header names
     exactly ``columns`` in that order (names may be quoted)."""
-    names = F.split("header", sep)
+    names = F.split("header", re.escape(sep))
     unquoted = F.transform(names, lambda n: F.regexp_replace(F.trim(n), '^"|"$', ""))
     expected = F.array(*[F.lit(c) for c in columns])
     return file_headers(spark, folder).withColumn("ok", unquoted == expected)
@@ -56,7 +60,7 @@ def _read_checked(spark: SparkSession, folder: str, columns, checked: DataFrame,
                   **options) -> DataFrame:
     good = checked.where("ok").select("file")
     rows = (spark.read.schema(text_schema(columns))
-                 .options(header=True, multiLine=True, escape='"', **options).csv(folder)
+                 .options(header=True, multiLine=True, escape='"', nullValue=NO_TEXT, **options).csv(folder)
                  .withColumn("source_file", F.col("_metadata.file_name")))
     return rows.join(good.withColumnRenamed("file", "source_file"), "source_file", "left_semi") \
         .select(*columns, "source_file")

@@ -23,19 +23,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it arrives in fewer splits.
-
-    Text cleaning is CPU-bound per row, and a small table stored as a single
-    row group becomes one task. A large input already has many splits and is
-    returned unchanged, so this never adds a shuffle at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def news_articles(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, NEWS_ARTICLES)
 

@@ -105,15 +105,16 @@ def apply_revisions(revisions: DataFrame, state_path: str, quarantine_path: str,
     Each micro-batch quarantines its invalid revisions (partition
     ``batch=<id>``) and merges the valid ones by event key, which is
     idempotent and independent of arrival order, so a late, older revision
-    never overrides a newer event and a replayed batch changes nothing."""
+    never overrides a newer event. The batch number is the run number of the
+    stored state, so a replayed batch changes nothing."""
     spark = revisions.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
         (rev.quarantined_revisions(batch).withColumn("batch", F.lit(batch_id))
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch").parquet(quarantine_path))
-        changed, touched = rev.merge_events(storage.read_bucketed(spark, state_path), batch)
-        storage.replace_keys(spark, state_path, "id", touched, changed)
+        changed, touched = rev.merge_events(storage.read_versioned(spark, state_path), batch)
+        storage.apply_run(spark, state_path, "id", touched, changed, run=batch_id + 1)
 
     return _start(revisions.writeStream.foreachBatch(write), checkpoint, available_now)
 
