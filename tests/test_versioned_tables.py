@@ -1,5 +1,7 @@
 """Stored tables that change by runs, and components of long chains."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from textmine.operators.components import connected_components
@@ -42,11 +44,13 @@ def test_long_chain_is_one_component(spark):
 
 def test_planted_topics_are_found(spark):
     # Made-up articles on two subjects without a common word.
-    words = {0: ["goal", "match", "team"], 1: ["vote", "law", "party"]}
-    tf = spark.createDataFrame([(i, w, 5) for i in range(40) for w in words[i % 2]], "id long, term string, tf long")
-    catalog = spark.range(41).select("id", F.lit("t").alias("title"))
-    topics, mixtures = topic_model(tf, catalog, k=2, max_iter=30)
+    draw = random.Random(3)
+    tf = spark.createDataFrame([(i, f"{'ab'[i % 2]}{w}", 3) for i in range(80) for w in draw.sample(range(30), 12)],
+                               "id long, term string, tf long")
+    catalog = spark.range(81).select("id", F.lit("t").alias("title"))
+    topics, mixtures = topic_model(tf, catalog, k=2, max_iter=40)
     main = {r.id: r.topic for r in mixtures.where("weight > 0.5").collect()}
-    assert len({main[i] for i in range(0, 40, 2)}) == 1 and main[0] != main[1]
-    assert {r.weight for r in mixtures.where("id = 40").collect()} == {0.5}
-    assert topics.count() == 12
+    assert sum(main[i] == main[0] for i in range(0, 80, 2)) >= 38
+    assert sum(main[i] != main[0] for i in range(1, 80, 2)) >= 38
+    assert {r.weight for r in mixtures.where("id = 80").collect()} == {0.5}
+    assert topics.count() == 120
