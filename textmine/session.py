@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -74,3 +74,11 @@ def new_table_path(spark: SparkSession, name: str) -> str:
     output that an earlier run left behind.
     """
     return os.path.join(shared_dir(spark), "tables", name, uuid.uuid4().hex)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written under the shared folder and read again: lineage ends
+    there, and later joins are planned from the table's true size."""
+    path = new_table_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
