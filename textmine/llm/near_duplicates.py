@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, functions as F
 from textmine.llm.blocks import block_pairs, in_block_pairs
 from textmine.llm.text_batches import WordHasher, joined, mix, pieces, word_bounds
 from textmine.operators.components import connected_components
-from textmine.session import new_table_path
+from textmine.session import stored
 
 REGISTERS = 256
 BASE = 1.02
@@ -187,13 +187,6 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5) -> DataF
     the threshold of 80 a pair shares no band with probability 0.0004, at 85
     with 0.00001.
     """
-    spark = docs.sparkSession
-
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        path = new_table_path(spark, name)
-        df.write.parquet(path)
-        return spark.read.parquet(path)
-
     sketches = stored(sketch(docs, words), "text_sketches")
     same = ["n_shingles", "sum_a", "sum_b"]
     classes = sketches.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first"))
@@ -206,8 +199,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5) -> DataF
             .agg(F.max_by("doc_id", F.struct("reach", -F.col("doc_id"))).alias("hub")))
     pairs = (mates.join(hubs, "key").where("doc_id != hub")
              .select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct())
-    sets = stored(shingle_sets(docs.join(mates.select("doc_id").distinct(), "doc_id", "left_semi"), words),
-                  "shingle_sets")
+    # Stored first, so that Spark knows how few they are before it would shuffle texts.
+    candidates = stored(mates.select("doc_id").distinct(), "candidate_ids")
+    sets = stored(shingle_sets(docs.join(candidates, "doc_id", "left_semi"), words), "shingle_sets")
     links = stored(_confirmed(pairs, sets, percent), "near_links")
     rest = _open_pairs(mates, sketches, connected_components(links), percent / 100)
     components = connected_components(links.unionByName(_confirmed(rest, sets, percent)))
