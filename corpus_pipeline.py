@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from textmine.llm import byte_bpe, language_id, near_duplicates, ngram_quality, source_mixing
 from textmine.llm.jobs import vocabulary
-from textmine.session import new_table_path
+from textmine.session import stored
 from textmine.sources.tables import read_table
 
 
@@ -29,17 +29,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of every group of near duplicates: the smallest id."""
+    """One document of every group of near duplicates: the smallest id. Rows
+    that repeat this id, or have none, stay."""
     copies = near_duplicates.near_duplicates(docs, percent=80).where(~F.col("kept")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(stored(copies, "copy_ids"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them."""
-    taken = source_mixing.mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    repeated = docs.join(taken, "doc_id").withColumn(
-        "copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return repeated.select(*docs.columns)
+    """Documents as often as the mix of sources takes them. Rows that share an
+    id, or have none, are taken as often as the most taken of them."""
+    taken = (source_mixing.mix_sources(docs).where("copies > 0")
+             .groupBy(F.col("doc_id").alias("id")).agg(F.max("copies").alias("copies")))
+    repeats = stored(taken, "taken_ids").select("id", F.explode(F.sequence(F.lit(1), "copies")))
+    return (docs.join(repeats, docs["doc_id"].eqNullSafe(repeats["id"]))
+            .select(*[docs[c] for c in docs.columns]))
 
 
 def encode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -62,7 +65,5 @@ def run(spark: SparkSession, base_dir: str) -> DataFrame:
     """All stages over the table ``documents``."""
     docs = read_table(spark, base_dir, "documents")
     for _, stage in STAGES:
-        path = new_table_path(spark, stage.__name__)
-        stage(spark, docs, base_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        docs = stored(stage(spark, docs, base_dir), stage.__name__)
     return docs
