@@ -151,7 +151,7 @@ def test_clean_articles_keeps_null_ids_and_drops_missing_text(spark):
 def test_batch_related_by_profiles_for_ids(core, spark):
     tf, _ = core
     ids = spark.createDataFrame([(1,), (99,)], "q bigint")
-    assert ranked(similarity.related_for_ids(tf, ids), "id", "similarity", "words") == \
+    assert ranked(similarity.related_by_profiles_for_queries(tf, ids), "id", "similarity", "words") == \
         ranked(similarity.related_by_top_terms(tf, 1), "id", "similarity", "words")
 
 
