@@ -19,7 +19,7 @@ from textmine.llm.text_batches import WordHasher, joined, mix, pieces, word_boun
 from textmine.operators.components import connected_components
 from textmine.session import stored
 
-REGISTERS = 256
+REGISTERS = 512
 BASE = 1.02
 BANDS, BAND_ROWS = 20, 5
 _RATE, _MOST = 20.0, 4095
