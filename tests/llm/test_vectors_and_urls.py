@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from textmine.llm import permutation_index, url_reputation, vector_duplicates
@@ -47,6 +48,20 @@ def test_vector_duplicates_equal_brute_force(spark, rows):
     assert got == {(i, len(links[i]), reach(i), reach(i) == i) for i in links}
 
 
+@pytest.mark.parametrize("size, common, noise", [(20_000, 0.0, 0.37), (10_000, 1.5, 0.67)])
+def test_pairs_are_found_in_large_labels(spark, size, common, noise):
+    random = np.random.default_rng(5)
+    base = random.standard_normal((size, 64)) + common
+    near = base[:2000] + random.standard_normal((2000, 64)) * noise
+    vectors = np.concatenate((base, near)).astype(np.float32)
+    unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    links = sum(int((unit[i:i + 1000] @ unit.T >= 0.93).sum()) for i in range(0, len(unit), 1000)) - len(unit)
+    table = pa.table({"vec_id": np.arange(len(vectors)), "embedding": pa.array(list(vectors), pa.list_(pa.float32())),
+                      "label": np.ones(len(vectors), dtype=np.int32)})
+    found = vector_duplicates.vector_duplicates(spark.createDataFrame(table)).agg({"n_links": "sum"}).first()[0]
+    assert links > 1000 and links * 0.999 <= found <= links
+
+
 def test_search_finds_the_nearest(spark, rows):
     got = {}
     for r in permutation_index.nearest_vectors(table(spark, rows), every=50).collect():
