@@ -29,10 +29,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of every group of near duplicates: the smallest id. Rows
-    that repeat this id, or have none, stay."""
-    copies = near_duplicates.near_duplicates(docs, percent=80).where(~F.col("kept")).select("doc_id")
-    return docs.join(stored(copies, "copy_ids"), "doc_id", "left_anti").select(*docs.columns)
+    """One document of every group of near duplicates: the smallest id. Rows are
+    told apart by a stored key, as ids may repeat or be missing."""
+    keyed = stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed_documents")
+    groups = near_duplicates.near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"), percent=80)
+    members = stored(groups.select(F.col("doc_id").alias("row_key"), "component_id")
+                     .join(keyed.select("row_key", "doc_id"), "row_key"), "group_members")
+    first = (members.groupBy("component_id")
+             .agg(F.min_by("row_key", F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first"),
+                  F.count("*").alias("n")).where("n > 1"))
+    copies = members.join(first, "component_id").where("row_key != first").select("row_key")
+    return keyed.join(stored(copies, "copy_keys"), "row_key", "left_anti").select(*docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -23,6 +23,13 @@ def test_one_document_of_a_group_stays(spark):
     assert {r.doc_id for r in kept.collect()} == {0, 1, 2, 3, 4, None, 20}
 
 
+def test_a_unique_text_stays_beside_a_copy_with_its_id(spark):
+    rows = [(9, made_up(1), "en", "a", "x"), (7, made_up(2), "en", "a", "unique"), (3, made_up(1), "en", "a", "first"),
+            (7, made_up(1), "en", "a", "x"), (None, made_up(1), "en", "a", "x")]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, DOCS), "")
+    assert sorted(r.copies for r in kept.collect()) == ["first", "unique"]
+
+
 def test_repeated_ids_are_not_multiplied_by_mixing(spark):
     rows = [(7, made_up(1), "en", "a", "clash")] * 4 + [(None, made_up(2), "en", "b", "clash")] * 2
     docs = spark.createDataFrame(rows, DOCS)
