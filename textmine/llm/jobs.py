@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from textmine.llm import (
     byte_bpe,
     context_mixing,
@@ -15,9 +17,12 @@ from textmine.llm import (
     near_duplicates,
     ngram_quality,
     permutation_index,
+    repeated_strings,
+    source_divergence,
     source_mixing,
     token_counts,
     url_reputation,
+    vector_codes,
     vector_duplicates,
 )
 from textmine.sources.tables import read_table
@@ -81,3 +86,21 @@ def encode_documents(spark, base_dir):
 def near_duplicate_vectors(spark, base_dir):
     """Groups of vectors of one label that point almost the same way."""
     return vector_duplicates.vector_duplicates(read_table(spark, base_dir, "embeddings"))
+
+
+def remove_repeated_strings(spark, base_dir):
+    """What is left of every document without the passages of 50 bytes or more
+    that an earlier document holds: sizes and a digest."""
+    cut = repeated_strings.without_repeats(read_table(spark, base_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def compress_vectors(spark, base_dir):
+    """Four-byte codes of all vectors and the error they make."""
+    return vector_codes.code_report(read_table(spark, base_dir, "embeddings"))
+
+
+def audit_sources(spark, base_dir):
+    """How the vocabulary of every source differs from its language and from
+    the other sources."""
+    return source_divergence.divergence(read_table(spark, base_dir, "documents"))

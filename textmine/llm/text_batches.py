@@ -56,6 +56,11 @@ def joined(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.frombuffer(b"\n".join(texts), dtype=np.uint8), ends - sizes, ends
 
 
+def lowered(data: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z in lower case."""
+    return _LOWER[data]
+
+
 def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of each run of bytes outside space and 0x09-0x0D."""
     inside = np.concatenate(([False], ~_SPACE[data], [False]))
