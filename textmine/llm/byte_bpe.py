@@ -9,9 +9,12 @@ merged pair enter the index anew.
 from __future__ import annotations
 
 import base64
+import ctypes
 import hashlib
 import heapq
 from collections import defaultdict
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 import numpy as np
@@ -46,8 +49,13 @@ class MergeReplay:
                 if a is not None and b is not None:
                     pairs[a << 32 | b] = rank
         self._pairs = Lookup(np.array(list(pairs)), np.array(list(pairs.values())))
+        self.remembered = REMEMBERED_WORDS
         self._known: dict[str, tuple[int, ...]] = {}
 
+    def forget(self) -> None:
+        """Drop the words met so far."""
+        self._known = {}
+
     def replay(self, words: list[bytes]) -> list[tuple[int, ...]]:
         """Token ids of each non-empty word."""
         data = np.frombuffer(b"\0".join([b"", *words, b""]), dtype=np.uint8)
@@ -103,7 +111,7 @@ class MergeReplay:
         """Token ids of each text, word by word."""
         split = [self._split.findall(text) for text in texts]
         new = list({w for found in split for w in found}.difference(self._known))
-        if len(self._known) + len(new) > REMEMBERED_WORDS:
+        if len(self._known) + len(new) > self.remembered:
             self._known.clear()
             new = list({w for found in split for w in found})
         self._known.update(zip(new, self.replay([w.encode() for w in new])))
@@ -112,33 +120,51 @@ class MergeReplay:
 
 @lru_cache(maxsize=1)
 def _replay(path: str) -> MergeReplay:
-    """One encoder for all tasks that a Python worker runs."""
+    """One vocabulary for all tasks that a Python worker runs."""
     return MergeReplay(read_ranks(path))
 
 
-def encode_texts(docs: DataFrame, ranks: str) -> DataFrame:
+@contextmanager
+def _encoder(path: str, remembered: int) -> Iterator[MergeReplay]:
+    """The encoder of one task. Its words and the memory they took are given
+    back at the end, as the worker lives on and may run other work."""
+    replay = _replay(path)
+    replay.remembered = remembered
+    try:
+        yield replay
+    finally:
+        replay.remembered = REMEMBERED_WORDS
+        replay.forget()
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+        if trim:
+            trim(0)
+
+
+def encode_texts(docs: DataFrame, ranks: str, remembered: int = REMEMBERED_WORDS) -> DataFrame:
     """``docs`` with ``n_tokens``, ``token_ids`` and ``decoded``, the bytes that
     the ids stand for.
 
     ``ranks`` is the path of a rank file that every executor can read. Whole
     texts are encoded, without special tokens; null counts as empty. Existing
-    columns of these names are replaced.
+    columns of these names are replaced. A task remembers up to ``remembered``
+    words; fewer take less memory and more time.
     """
     kept = docs.drop("n_tokens", "token_ids", "decoded")
 
     def run(batches):
-        replay = _replay(ranks)
-        table = [replay.tokens.get(i, b"") for i in range(max(replay.tokens) + 1)]
-        for piece in pieces(batches, limit=_PIECE_BYTES):
-            encoded = replay.encode([t or "" for t in piece.column("text").to_pylist()])
-            ids = [np.fromiter((i for word in words for i in word), dtype=np.int32) for words in encoded]
-            ends = np.cumsum([0, *map(len, ids)])
-            flat = pa.array(np.concatenate(ids) if ids else [], pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [*piece.columns, pa.array(np.diff(ends)),
-                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat),
-                 pa.array([b"".join(map(table.__getitem__, x.tolist())) for x in ids], pa.binary())],
-                [*piece.schema.names, "n_tokens", "token_ids", "decoded"])
+        with _encoder(ranks, remembered) as replay:
+            table = [replay.tokens.get(i, b"") for i in range(max(replay.tokens) + 1)]
+            for piece in pieces(batches, limit=_PIECE_BYTES):
+                encoded = replay.encode([t or "" for t in piece.column("text").to_pylist()])
+                ids = [np.fromiter((i for word in words for i in word), dtype=np.int32) for words in encoded]
+                ends = np.cumsum([0, *map(len, ids)])
+                flat = pa.array(np.concatenate(ids) if ids else [], pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [*piece.columns, pa.array(np.diff(ends)),
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat),
+                     pa.array([b"".join(map(table.__getitem__, x.tolist())) for x in ids], pa.binary())],
+                    [*piece.schema.names, "n_tokens", "token_ids", "decoded"])
 
     return kept.mapInArrow(run, widened(kept, "n_tokens long, token_ids array<int>, decoded binary"))
 
@@ -146,7 +172,7 @@ def encode_texts(docs: DataFrame, ranks: str) -> DataFrame:
 def encoding_digests(docs: DataFrame, ranks: str) -> DataFrame:
     """``doc_id, n_tokens, ids_sha256, decoded_sha256`` of every document:
     digests of the decimal ids joined by blanks and of the decoded bytes, taken
-    inside the tasks so that no ids travel."""
+    inside the tasks so that no ids travel. A null text counts as empty."""
     def run(batches):
         replay = _replay(ranks)
         shown: dict[tuple[int, ...], tuple[str, bytes]] = {}
