@@ -21,6 +21,8 @@ TERM_VECTOR = T.ArrayType(T.StructType([T.StructField("term", T.StringType()),
 POSTINGS = T.ArrayType(T.StructType([T.StructField("id", T.LongType()),
                                      T.StructField("tf", T.LongType())]))
 
+BLOCK_POSTINGS = 4096
+
 
 def explode_terms(articles: DataFrame, text_cols=("title", "content"),
                   stop_words=ENGLISH_STOP_WORDS, keep=("id",)) -> DataFrame:
@@ -77,6 +79,25 @@ def sorted_postings(tf: DataFrame) -> DataFrame:
     return tf.select("term", "id", "tf").orderBy("term", F.desc("tf"), "id")
 
 
+def posting_blocks(tf: DataFrame) -> DataFrame:
+    """The inverted index as it is stored: ``term, block, most, postings``.
+
+    The postings of a term, tf descending then id, are cut into blocks of at
+    most ``BLOCK_POSTINGS``, so that no cell grows with the corpus; ``block``
+    ascends in that order and ``most`` is the largest tf in the block. The
+    postings are sorted over all tasks, and a block is a piece of a task's rows.
+    """
+    placed = sorted_postings(tf).withColumn("place", F.monotonically_increasing_id())
+    block = F.floor(F.col("place") / BLOCK_POSTINGS)
+    ordered = F.sort_array(F.collect_list(F.struct("place", "id", "tf")))
+    return (placed.groupBy("term", block.alias("block"))
+            .agg(F.max("tf").alias("most"), ordered.alias("p"))
+            .select("term", "block", "most",
+                    F.transform("p", lambda e: F.struct(e["id"].alias("id"), e["tf"].alias("tf")))
+                    .cast(POSTINGS).alias("postings"))
+            .sortWithinPartitions("term", "block"))
+
+
 def article_vectors(tf: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every article with its terms ``(term, tf)``, tf descending then term;
     an article without terms gets an empty list."""
@@ -162,6 +183,7 @@ __all__ = [
     "document_frequency",
     "explode_terms",
     "inverted_index",
+    "posting_blocks",
     "sorted_postings",
     "term_frequency",
     "term_tfidf",

@@ -46,14 +46,14 @@ def build_term_index(spark: SparkSession, base_dir: str) -> DataFrame:
     * term counts ``(id, term, tf)``, sorted by term so a one-term lookup
       reads only the row groups holding that term;
     * the title catalogue ``(id, title)``;
-    * the inverted index, stored flat in posting order
-      ``(term, id, tf)``: term, then tf descending, then id;
+    * the inverted index: each term with its postings, tf descending then
+      id, in blocks of bounded size (see :func:`ix.posting_blocks`);
     * the article vectors ``(id, terms)``.
     """
     _, tf, catalog = load_index(spark, base_dir)
     tf = write_table(tf, "term_counts", ["term", "id"])
     catalog = write_table(catalog, "title_catalog")
-    write_table(ix.sorted_postings(tf), "inverted_index")
+    write_table(ix.posting_blocks(tf), "inverted_index")
     write_table(ix.article_vectors(tf, catalog), "article_vectors")
     return tf
 

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from textmine.operators import index as ix
 from textmine.operators import revisions as rev
-from textmine.plans import storage
-from textmine.plans.index_jobs import write_table
-from textmine.sources.tables import article_revisions, news_articles
+from textmine.plans import search_index, storage
+from textmine.plans.index_jobs import TOP_K, write_table
+from textmine.sources.tables import article_revisions, news_articles, search_requests
 
 
 def orphan_revisions(spark, base_dir):
@@ -40,33 +39,20 @@ def apply_article_revisions(spark, base_dir):
     return rev.current_articles(storage.read_versioned(spark, state))
 
 
-def store_index(news):
-    """Write the term counts, title catalogue and inverted index of delivered
-    rows so that later runs can change them; returns their paths."""
-    tf, catalog = ix.build_index(news)
-    counts = storage.write_versioned(tf, "term_counts")
-    stored = storage.read_versioned(news.sparkSession, counts)
-    return {"counts": counts, "catalog": storage.write_versioned(catalog, "title_catalog"),
-            "postings": storage.write_versioned(ix.sorted_postings(stored), "inverted_index")}
-
-
-def update_index(spark, index, state_path, touched):
-    """Bring the stored index tables up to date with the article state: the
-    touched ids get rows from their single current title and content, deleted
-    ones get none. No other id's rows are written."""
-    current = (rev.current_articles(storage.read_versioned(spark, state_path))
-               .join(touched, "id", "left_semi"))
-    fresh = ix.term_frequency(ix.explode_terms(current))
-    storage.apply_run(spark, index["counts"], "id", touched, fresh)
-    storage.apply_run(spark, index["postings"], "id", touched, ix.sorted_postings(fresh))
-    storage.apply_run(spark, index["catalog"], "id", touched, current.select("id", "title"))
-
-
 def incremental_index_update(spark, base_dir):
-    """The term-count table brought up to date after the revision feed."""
-    news = news_articles(spark, base_dir)
-    index, state = store_index(news), store_article_state(news)
-    _, touched = merge_revisions(spark, state, article_revisions(spark, base_dir))
-    update_index(spark, index, state, touched)
-    return (storage.read_versioned(spark, index["counts"])
-            .select("id", "term", F.col("tf").cast("bigint")))
+    """The term-count table brought up to date after the revision feed, along
+    with the title catalogue and the inverted index."""
+    index = search_index.create(news_articles(spark, base_dir))
+    search_index.update(spark, index, article_revisions(spark, base_dir))
+    return search_index.term_counts(spark, index)
+
+
+def search_updated_index(spark, base_dir):
+    """Every logged search answered from the stored index after the revision
+    feed reached it in two updates, cut at the middle of its arrival times."""
+    revisions = article_revisions(spark, base_dir)
+    index = search_index.create(news_articles(spark, base_dir))
+    middle = revisions.agg(F.percentile_approx("received_at", 0.5)).first()[0]
+    for arrived in (revisions.where(F.col("received_at") <= F.lit(middle)), revisions):
+        search_index.update(spark, index, arrived)
+    return search_index.answer_searches(spark, index, search_requests(spark, base_dir), TOP_K)

@@ -36,13 +36,26 @@ WHERE nop NOT IN ('upsert', 'delete')
 
 APPLY_ARTICLE_REVISIONS_SQL = with_index(_REVISIONS + "SELECT * FROM merged")
 
-INCREMENTAL_INDEX_UPDATE_SQL = with_index(_REVISIONS + f"""
+_UPDATED = _REVISIONS + f"""
 , touched AS (SELECT DISTINCT article_id AS id FROM valid),
 fresh AS (
   SELECT id, term, count(*)::BIGINT AS tf FROM (
     SELECT id, lower(unnest(regexp_extract_all(concat_ws(' ', title, content),
            '[A-Za-z]{{2,}}'))) AS term
     FROM merged WHERE id IN (SELECT id FROM touched))
-  WHERE term NOT IN ({_STOP}) GROUP BY id, term)
-SELECT id, term, tf FROM tf WHERE id NOT IN (SELECT id FROM touched)
-UNION ALL SELECT id, term, tf FROM fresh""")
+  WHERE term NOT IN ({_STOP}) GROUP BY id, term),
+updated_tf AS (
+  SELECT id, term, tf FROM tf WHERE id NOT IN (SELECT id FROM touched)
+  UNION ALL SELECT id, term, tf FROM fresh),
+updated_titles AS (
+  SELECT id, title FROM catalog WHERE id NOT IN (SELECT id FROM touched)
+  UNION ALL SELECT id, title FROM merged WHERE id IN (SELECT id FROM touched))
+"""
+
+INCREMENTAL_INDEX_UPDATE_SQL = with_index(_UPDATED + "SELECT id, term, tf FROM updated_tf")
+
+SEARCH_UPDATED_INDEX_SQL = with_index(_UPDATED + """
+, answers AS (
+  SELECT *, row_number() OVER (PARTITION BY term ORDER BY tf DESC, id)::INTEGER AS rank FROM updated_tf)
+SELECT request_id, rank, tf, id, title
+FROM search_requests JOIN answers ON word = term JOIN updated_titles USING (id) WHERE rank <= 5""")

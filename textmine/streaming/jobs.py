@@ -106,7 +106,8 @@ def apply_revisions(revisions: DataFrame, state_path: str, quarantine_path: str,
     ``batch=<id>``) and merges the valid ones by event key, which is
     idempotent and independent of arrival order, so a late, older revision
     never overrides a newer event. The batch number is the run number of the
-    stored state, so a replayed batch changes nothing."""
+    stored state, so a replayed batch changes nothing. After a number of
+    batches the state is written anew as a whole."""
     spark = revisions.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -115,6 +116,7 @@ def apply_revisions(revisions: DataFrame, state_path: str, quarantine_path: str,
             .partitionBy("batch").parquet(quarantine_path))
         changed, touched = rev.merge_events(storage.read_versioned(spark, state_path), batch)
         storage.apply_run(spark, state_path, "id", touched, changed, run=batch_id + 1)
+        storage.merge_runs(spark, state_path)
 
     return _start(revisions.writeStream.foreachBatch(write), checkpoint, available_now)
 
