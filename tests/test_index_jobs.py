@@ -22,6 +22,9 @@ CASES = [
     ("unanswered_searches", "UNANSWERED_SEARCHES_SQL"),
     ("search_word_counts", "SEARCH_WORD_COUNTS_SQL"),
     ("corpus_statistics", "CORPUS_STATISTICS_SQL"),
+    ("relevance_search", "RELEVANCE_SEARCH_SQL"),
+    ("related_articles_by_tfidf", "RELATED_ARTICLES_BY_TFIDF_SQL"),
+    ("search_spelling_suggestions", "SEARCH_SPELLING_SUGGESTIONS_SQL"),
 ]
 
 

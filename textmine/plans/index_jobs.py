@@ -9,13 +9,13 @@ return the written table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
+from pyspark.sql import functions as F
 
 from textmine.operators import index as ix
-from textmine.operators import search
+from textmine.operators import relevance, search
 from textmine.operators.articles import article_count as count_articles
 from textmine.session import new_table_path
-from textmine.sources.tables import news_articles, search_requests
+from textmine.sources.tables import news_articles, related_requests, search_requests
 
 # Parameters of the single-word and single-article jobs.
 SEARCH_WORD = "groatfaix"
@@ -148,4 +148,28 @@ def search_word_counts(spark, base_dir):
                                      search_requests(spark, base_dir))
 
 
+def relevance_search(spark, base_dir):
+    """The five most relevant articles for every logged search, phrases and
+    capitalised words included."""
+    tf, catalog = _stored_index(spark, base_dir)
+    return relevance.relevance_search(tf, catalog, search_requests(spark, base_dir), TOP_K)
+
+
+def search_spelling_suggestions(spark, base_dir):
+    """The closest term for every logged search word that finds nothing."""
+    return relevance.spelling_suggestions(load_index(spark, base_dir)[1], search_requests(spark, base_dir))
+
 
+def related_articles_by_tfidf(spark, base_dir):
+    """Answers to every logged related-articles request by the direction of
+    term weights, so that long articles do not dominate."""
+    tf, catalog = _stored_index(spark, base_dir)
+    asked = related_requests(spark, base_dir).select("request_id", F.col("article_id").alias("q"))
+    answers = relevance.related_by_tfidf(tf, catalog, asked.where("q is not null"), TOP_K)
+    return asked.join(answers, "q").select("request_id", "rank", "id", "similarity")
+
+
+def _stored_index(spark, base_dir):
+    """Term counts and catalogue written once, for jobs that read them often."""
+    _, tf, catalog = load_index(spark, base_dir)
+    return write_table(tf, "term_counts"), write_table(catalog, "title_catalog")

@@ -116,4 +116,52 @@ SELECT (SELECT count(*) FROM news_articles)::BIGINT AS n_rows,
        (SELECT coalesce(max(df), 0) FROM (SELECT count(*) AS df FROM tf GROUP BY term))::BIGINT
          AS longest_posting""")
 
+RELEVANCE_SEARCH_SQL = with_index(f"""
+, asked AS (
+  SELECT DISTINCT request_id, term FROM (
+    SELECT request_id, lower(unnest(regexp_extract_all(word, '[A-Za-z]{{2,}}'))) AS term FROM search_requests)
+  WHERE term NOT IN ({_STOP})),
+size AS (SELECT id, coalesce(sum(tf), 0) AS n FROM catalog LEFT JOIN tf USING (id) GROUP BY id),
+total AS (SELECT count(*) AS articles, avg(n) AS mean FROM size),
+freq AS (SELECT term, count(*) AS df FROM tf GROUP BY term),
+scores AS (
+  SELECT request_id, id, round(sum(ln(1 + (articles - df + 0.5::DOUBLE) / (df + 0.5::DOUBLE)) * 2.2::DOUBLE * tf
+         / (tf + 1.2::DOUBLE * (0.25::DOUBLE + 0.75::DOUBLE * n / mean))), 9) AS score
+  FROM asked JOIN tf USING (term) JOIN freq USING (term) JOIN size USING (id), total GROUP BY request_id, id)
+SELECT request_id, rank, id, title, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY score DESC, id)::INTEGER AS rank FROM scores)
+JOIN catalog USING (id) WHERE rank <= 5""")
 
+RELATED_ARTICLES_BY_TFIDF_SQL = with_index("""
+, freq AS (SELECT term, count(*) AS df FROM tf GROUP BY term),
+weights AS (
+  SELECT id, term, tf * ln(((SELECT count(*) FROM catalog) + 1) / (df + 1.0::DOUBLE)) AS w FROM tf JOIN freq USING (term)),
+norms AS (SELECT id, sqrt(sum(w * w)) AS norm FROM weights GROUP BY id),
+asked AS (SELECT DISTINCT article_id AS q FROM related_requests),
+pairs AS (
+  SELECT q, d.id, sum(s.w * d.w) AS dot
+  FROM asked JOIN weights s ON s.id = q JOIN weights d ON d.term = s.term AND d.id <> q GROUP BY q, d.id),
+scores AS (
+  SELECT q, p.id, round(dot / (a.norm * b.norm), 9) AS similarity
+  FROM pairs p JOIN norms a ON a.id = q JOIN norms b ON b.id = p.id WHERE a.norm > 0 AND b.norm > 0)
+SELECT request_id, rank, id, similarity FROM related_requests JOIN (
+  SELECT *, row_number() OVER (PARTITION BY q ORDER BY similarity DESC, id)::INTEGER AS rank
+  FROM scores WHERE similarity > 0) ON q = article_id WHERE rank <= 5""")
+
+SEARCH_SPELLING_SUGGESTIONS_SQL = with_index(f"""
+, freq AS (SELECT term, count(*) AS df FROM tf GROUP BY term),
+missed AS (
+  SELECT * FROM (
+    SELECT word, count(*) AS n_requests,
+           lower(regexp_replace(word, '^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+$', '', 'g')) AS typed
+    FROM search_requests WHERE word NOT IN (SELECT term FROM freq) GROUP BY word) WHERE typed <> ''),
+spelled AS (SELECT word, typed FROM missed WHERE typed NOT IN ({_STOP})),
+-- levenshtein() compares bytes here, so other letters are first replaced by one that no term has.
+near AS (
+  SELECT word, term, df, levenshtein(regexp_replace(typed, '[^\\x00-\\x7F]', '#', 'g'), term) AS distance
+  FROM spelled, freq WHERE abs(length(typed) - length(term)) <= 2),
+best AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY word ORDER BY distance, df DESC, term) AS r FROM near WHERE distance <= 2)
+  WHERE r = 1)
+SELECT word, n_requests, term AS suggestion, distance::INTEGER AS distance FROM missed LEFT JOIN best USING (word)""")
