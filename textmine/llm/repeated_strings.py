@@ -27,22 +27,24 @@ from textmine.session import stored
 
 _CHUNK = 1 << 18
 _HELD = 2_000_000  # suffixes that a task compares before it sends them on
-_BUCKET_BYTES = 24 << 20  # text whose suffixes one task of a round compares
-_ODD = np.uint64(0x9E3779B97F4A7C15)
+_BUCKET_BYTES = 16 << 20  # text whose suffixes one task of a round compares
+_ODD, _OTHER = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD1342543DE82EF95)
+_LOW = np.uint64((1 << 32) - 1)
 _LAST = (1 << 63) - 1
+_SPAN = 1 << 16  # a stretch travels as its start times this, plus its length
 
 # State of a suffix: to be compared; to be compared, in a bucket known to need
 # refinement; needs refinement; repeats an earlier document.
 _NEW, _MIXED, _OPEN, _REPEATED = range(4)
-_FIELDS = {"key": np.int64, "tail": np.int32, "doc": np.int64, "tag": np.int32,
-           "start": np.int32, "length": np.int32, "state": np.int8}
-_ROWS = ", ".join(["bucket int", "key array<long>", "tail array<int>", "doc array<long>", "tag array<int>",
-                   "start array<int>", "length array<int>", "state array<tinyint>"])
+_FIELDS = {"key": np.uint64, "tail": np.int32, "doc": np.int64, "tag": np.int32,
+           "start": np.int32, "length": np.int16, "state": np.int8}
+_ROWS = ", ".join(["bucket int", "key array<int>", "tail array<int>", "doc array<long>", "tag array<int>",
+                   "start array<int>", "length array<smallint>", "state array<tinyint>"])
 
 Suffixes = dict[str, np.ndarray]
 
 
-def identifiers(data: np.ndarray, size: int) -> np.ndarray:
+def identifiers(data: np.ndarray, size: int, odd: np.uint64 = _ODD) -> np.ndarray:
     """An identifier of the ``size`` (8 or more) bytes from each position, by
     refining those of 8 bytes with the identifiers of later offsets."""
     n = max(len(data) - 7, 0)
@@ -53,7 +55,7 @@ def identifiers(data: np.ndarray, size: int) -> np.ndarray:
     found, have = mix(found), 8
     while have < size:
         step = min(have, size - have)
-        found = mix(found[:max(len(found) - step, 0)] * _ODD + found[step:])
+        found = mix(found[:max(len(found) - step, 0)] * odd + found[step:])
         have += step
     return found
 
@@ -97,7 +99,7 @@ def _stretches(piece: pa.RecordBatch, size: int) -> Iterator[Suffixes]:
         cuts = np.flatnonzero(run % size == 0)  # a stretch is no longer than a string
         counts = np.diff(cuts, append=len(place))
         tail = mix(whole[cuts] * _ODD + whole[cuts + counts - 1] + counts.astype(np.uint64))
-        yield {"key": least[cuts], "tail": tail, "doc": docs[owner[cuts]], "tag": tags[owner[cuts]],
+        yield {"key": mix(least[cuts] * _ODD), "tail": tail, "doc": docs[owner[cuts]], "tag": tags[owner[cuts]],
                "start": place[cuts] - starts[owner[cuts]], "length": counts}
 
 
@@ -106,19 +108,18 @@ def _strings(piece: pa.RecordBatch, size: int) -> Iterator[Suffixes]:
     docs, tags = piece.column("doc").to_numpy(), piece.column("tag").to_numpy()
     for row, (text, spans) in enumerate(zip(piece.column("text"), piece.column("open"))):
         data = np.frombuffer(text.as_buffer(), dtype=np.uint8)
-        spans = spans.values.flatten()
-        first, counts = (s.to_numpy() for s in spans)
+        first, counts = np.divmod(spans.values.to_numpy(), _SPAN)
         order = np.argsort(first)
         first, counts = first[order], counts[order]
         # Neighbouring stretches are read together.
         cuts = np.flatnonzero(np.concatenate(([True], first[1:] > (first + counts)[:-1] + size)))
         for a, b in zip(cuts, np.append(cuts[1:], len(first))):
             base = first[a]
-            whole = identifiers(data[base:first[b - 1] + counts[b - 1] + size - 1], size)
+            part = data[base:first[b - 1] + counts[b - 1] + size - 1]
             place = np.repeat(first[a:b] - np.cumsum(counts[a:b]) + counts[a:b], counts[a:b]) + \
                 np.arange(counts[a:b].sum())
-            found = whole[place - base]
-            yield {"key": found, "tail": mix(found * _ODD), "doc": np.full(len(found), docs[row]),
+            found, again = (identifiers(part, size, odd)[place - base] for odd in (_ODD, _OTHER))
+            yield {"key": again & ~_LOW | found & _LOW, "tail": found >> np.uint64(32), "doc": np.full(len(found), docs[row]),
                    "tag": np.full(len(found), tags[row]), "start": place,
                    "length": np.ones(len(found), dtype=np.int32)}
 
@@ -151,14 +152,34 @@ def _compare(rows: Suffixes) -> Suffixes:
     return {**rows, "state": state}
 
 
+def _merged(rows: Suffixes) -> Suffixes:
+    """The rows with neighbouring strings that repeat an earlier document as one
+    stretch, as far as they start in the same 16,384 bytes of a text."""
+    done = np.flatnonzero(rows["state"] == _REPEATED)
+    if not len(done):
+        return rows
+    done = done[np.lexsort([rows[name][done] for name in ("start", "tag", "doc")])]
+    doc, tag, start, length = (rows[name][done] for name in ("doc", "tag", "start", "length"))
+    cuts = np.flatnonzero(_boundaries(doc, tag, start >> 14)
+                          | (np.diff(start, prepend=0) != np.concatenate(([0], length[:-1]))))
+    rows["length"][done[cuts]] = np.add.reduceat(length, cuts, dtype=np.int16)
+    kept = rows["state"] != _REPEATED
+    kept[done[cuts]] = True
+    return {name: column[kept] for name, column in rows.items()}
+
+
 def _sent(parts: list[Suffixes], buckets: int) -> pa.RecordBatch:
     """Rows for the next shuffle. What the task can settle by itself is settled:
     of a common key it sends one suffix to be compared, however many it met."""
     rows = _compare(_together(parts))
     lead = _boundaries(rows["key"]) & (rows["state"] == _OPEN)
     rows["state"][lead] = _MIXED
-    to = np.where(rows["state"] <= _MIXED, rows["key"], rows["doc"]) % buckets
-    rows["key"][rows["state"] > _MIXED] = 0
+    rows = _merged(rows)
+    settled = rows["state"] > _MIXED
+    # Half of a key names the bucket, so equal bits grow with the data; the other half travels.
+    to = np.where(settled, rows["doc"], (rows["key"] >> np.uint64(32)).astype(np.int64)) % buckets
+    rows["key"] = (rows["key"] & _LOW).astype(np.uint32).view(np.int32)
+    rows["key"][settled] = rows["tail"][settled] = 0
     order = np.lexsort((rows["start"], rows["doc"], to))
     to = to[order]
     cuts = np.flatnonzero(_boundaries(to))
@@ -189,13 +210,13 @@ def _round(texts: DataFrame, suffixes, size: int, buckets: int) -> DataFrame:
                 for name in _FIELDS}
         ready = rows["state"] > _MIXED
         compared = _compare({name: column[~ready] for name, column in rows.items()})
-        rows = {name: np.concatenate((column[ready], compared[name])) for name, column in rows.items()}
+        rows = _merged({name: np.concatenate((column[ready], compared[name])) for name, column in rows.items()})
         kept = rows["state"] > _MIXED
         return pa.table({**{name: rows[name][kept] for name in ("doc", "tag", "start", "length")},
                          "open": rows["state"][kept] == _OPEN})
 
     return (texts.mapInArrow(send, _ROWS).groupBy("bucket")
-            .applyInArrow(settle, "doc long, tag int, start int, length int, open boolean"))
+            .applyInArrow(settle, "doc long, tag int, start int, length smallint, open boolean"))
 
 
 def without_repeats(docs: DataFrame, size: int = 50) -> DataFrame:
@@ -216,7 +237,7 @@ def without_repeats(docs: DataFrame, size: int = 50) -> DataFrame:
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = total // _BUCKET_BYTES + 1
     first = stored(_round(texts, _stretches, size, buckets), "repeated_stretches")
-    span = F.collect_list(F.struct("start", "length"))
+    span = F.collect_list(F.col("start").cast("long") * _SPAN + F.col("length"))
     unclear = first.where("open").groupBy("doc", "tag").agg(span.alias("open"))
     second = _round(texts.join(unclear, ["doc", "tag"]), _strings, size, buckets).where("not open")
     removed = first.where("not open").unionByName(second).groupBy("doc", "tag").agg(span.alias("repeats"))
@@ -226,7 +247,7 @@ def without_repeats(docs: DataFrame, size: int = 50) -> DataFrame:
             data, starts, ends = joined(piece.column("text"))
             repeats = piece.column("repeats")
             sizes = pc.fill_null(pc.list_value_length(repeats), 0).to_numpy(zero_copy_only=False)
-            at, length = (s.to_numpy() for s in repeats.flatten().flatten())
+            at, length = np.divmod(repeats.flatten().to_numpy(), _SPAN)
             at = at + np.repeat(starts, sizes)
             edges = (np.bincount(at, minlength=len(data) + 1)
                      - np.bincount(at + length + size - 1, minlength=len(data) + 1))
