@@ -174,7 +174,7 @@ def divergence(docs: DataFrame, least_docs: int = 30, k: int = 50) -> DataFrame:
     and no terms.
     """
     docs = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    counts = term_counts(docs)
+    counts = stored(term_counts(docs), "term_counts")  # read twice
     kept = (counts.groupBy("lang", "term").agg(F.sum("n").alias("total"), F.sum("docs").alias("docs"))
             .where(F.col("docs") >= least_docs).drop("docs"))
     counts = stored(counts.drop("docs").join(kept, ["lang", "term"])
