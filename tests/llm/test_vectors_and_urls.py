@@ -89,11 +89,37 @@ def test_url_verdicts(spark):
     assert got[7][:3] == ("x.net", "", None) and got[8][:3] == ("q.com", "", None) and got[9][2] is None
 
 
-def test_reputation_is_shrunk(spark):
-    outcomes = spark.createDataFrame([("a.x.com", 90, 100), ("b.x.com", 0, 0), ("c.y.com", 0, 100), ("d.y.com", 1, 1)],
+def test_reputation_equals_worked_values(spark):
+    outcomes = spark.createDataFrame([("a.x.com", 3, 3), ("b.x.com", 0, 0), ("c.y.com", 0, 1), ("d.z.org", 1, 1)],
                                      "host string, bad long, seen long")
-    rate = {r.host: r.bad_rate for r in url_reputation.host_reputation(outcomes).collect()}
-    assert rate["a.x.com"] > rate["b.x.com"] > rate["c.y.com"] and rate["d.y.com"] < 1
+    got = {r.host: (r.bad_rate, r.bad_floor) for r in url_reputation.host_reputation(outcomes, z=1.0).collect()}
+    # Hosts and domains: rates 3/3, 0/1 and 1/1, mean 0.8, so page noise is 0.8 * 0.2 = 0.16 and the spread
+    # between groups 0.8 - 0.64 - 0.16 * 3 / 5 = 0.064: a prior is worth 0.16 / 0.064 - 1 = 1.5 outcomes.
+    # Suffixes (3/4 and 1/1) differ no more than noise explains, so their priors keep their full worth.
+    com = (0.5 * 2 + 1 / 2) / (2 + 1 / 2)        # from org, whose one page weighs 1 / 2
+    org = (0.5 * 2 + 3 / 5) / (2 + 4 / 5)        # from com
+    x = com * 2.5 / (2.5 + 1 / 2)                # from com's prior and y
+    y = (com * 2.5 + 3 / 4) / (2.5 + 3 / 4)      # from com's prior and x
+    b = (x * 1.5 + 3 / 4) / (1.5 + 3 / 4)        # from x's prior and host a
+    want = {"a.x.com": (3 + x * 1.5) / 4.5, "b.x.com": b, "c.y.com": y * 1.5 / 2.5, "d.z.org": (1 + org * 1.5) / 2.5}
+    assert {h: r for h, (r, _) in got.items()} == pytest.approx(want)
+    assert got["b.x.com"][1] == pytest.approx(b - math.sqrt(b * (1 - b) / 2.5))
+
+
+def test_a_rule_for_one_path_says_nothing_about_other_pages(spark):
+    urls = ["http://a.com/de/1"] * 50 + ["http://a.com/en/1"] + ["http://b.net/de/"] * 50 + ["http://b.net/"]
+    pages = spark.createDataFrame([(i, u, "x", 1.0) for i, u in enumerate(urls)],
+                                  "page_id long, url string, host string, bad double")
+    got = url_reputation.judge_urls(pages, ["a.com/de/", "b.net/"], ["b.net/en/"])
+    assert {r.page_id for r in got.where("verdict = 'allow'").collect()} == {50}
+    assert url_reputation.judge_urls(pages.limit(0), ["a.com/de/"], []).collect() == []
+
+
+def test_hosts_of_a_bad_domain_are_blocked(spark):
+    urls = [f"http://h{i}.bad.com/" for i in range(40)] + ["http://new.bad.com/", "http://other.com/"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = url_reputation.judge_urls(pages, [f"h{i}.bad.com/" for i in range(40)], [])
+    assert {r.page_id: r.verdict for r in got.where("rule is null").collect()} == {40: "block", 41: "allow"}
 
 
 @pytest.mark.parametrize("job", [vector_duplicates.vector_duplicates, permutation_index.nearest_vectors])

@@ -1,9 +1,9 @@
 """URL verdicts from rules and, where no rule fits, from host reputation.
 
 Labelled page outcomes are counted per host and shrunk through beta-binomial
-priors: a suffix starts from the overall rate, a registered domain from its
-suffix, a host from its domain. A host is blocked when even the lower bound of
-its blocked rate is high.
+priors: a host starts from what the other hosts of its registered domain did, a
+domain from the others of its suffix, a suffix from the other suffixes. A host
+is blocked when even the lower bound of its blocked rate is high.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from textmine.session import stored
+
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # Second-level labels under which names are registered one label deeper.
 _SHARED_SECOND = ["ac", "co", "com", "edu", "gov", "net", "org"]
@@ -52,14 +54,12 @@ def _labels(host: str) -> tuple[Column, Column]:
             F.array_join(F.slice(parts, F.greatest(n - own + 2, F.lit(1)), own - 1), "."))
 
 
-def _strength(groups: DataFrame) -> float:
-    """How many outcomes a level's prior is worth, by the method of moments:
-    much where groups agree, little where they differ."""
-    rate = F.sum("bad") / F.sum("seen")
-    seen = groups.where("seen > 0")
-    row = seen.agg(rate.alias("m"), F.sum("seen").alias("n"), F.count("*").alias("g"),
-                   (F.sum(F.col("bad") * F.col("bad") / F.col("seen")) / F.sum("seen")).alias("q")
-                   ).first()
+def _agreement(groups: DataFrame) -> float:
+    """How many outcomes a group's siblings are worth as its prior, by the
+    method of moments: much where groups agree, little where they differ."""
+    row = groups.where("seen > 0").agg(
+        (F.sum("bad") / F.sum("seen")).alias("m"), F.sum("seen").alias("n"), F.count("*").alias("g"),
+        (F.sum(F.col("bad") * F.col("bad") / F.col("seen")) / F.sum("seen")).alias("q")).first()
     if not row["n"]:
         return 1.0
     noise = row["m"] * (1 - row["m"])
@@ -67,49 +67,69 @@ def _strength(groups: DataFrame) -> float:
     return min(max(noise / between - 1, 1.0), 1000.0) if between > 0 else 1000.0
 
 
+def _with_prior(groups: DataFrame, parents: DataFrame, parent: str, agreement: float) -> DataFrame:
+    """Add each group's beta prior: its mean ``p`` and its ``worth`` in outcomes.
+
+    The parent's own prior is narrowed by the rates of the group's siblings. A
+    sibling counts as one outcome at most, however many pages it has, and the
+    group itself does not count, so no outcome is used twice.
+    """
+    weight = F.col("seen") / (F.col("seen") + 1)
+    rated = groups.withColumn("w", weight).withColumn("wr", F.col("bad") / (F.col("seen") + 1))
+    sums = rated.groupBy(parent).agg(F.sum("w").alias("all_w"), F.sum("wr").alias("all_wr"))
+    known = F.col("above_worth") + F.col("all_w") - F.col("w")
+    mean = (F.col("above_p") * F.col("above_worth") + F.col("all_wr") - F.col("wr")) / known
+    above = parents.select(parent, F.col("p").alias("above_p"), F.col("worth").alias("above_worth"))
+    return (rated.join(sums.join(above, parent), parent)
+            .select(*groups.columns, mean.alias("p"), F.least(known, F.lit(agreement)).alias("worth")))
+
+
 def host_reputation(outcomes: DataFrame, z: float = 1.645) -> DataFrame:
     """``host, bad_rate, bad_floor`` from columns ``host, bad, seen`` (blocked
-    and labelled pages, one row a host; a host without labelled pages stands
-    by its domain). ``bad_floor`` is the posterior mean less ``z`` posterior
-    deviations."""
+    and labelled pages, one row a host; hosts without labelled pages stand by
+    their relatives).
+
+    Before any outcome, every rate is as likely as any other. Suffixes inform
+    each other, the domains of a suffix each other, and so do the hosts of a
+    domain. ``bad_floor`` is the posterior mean less ``z`` posterior deviations,
+    so it is high only where there is much evidence.
+    """
     domain, suffix = _labels("host")
-    hosts = outcomes.select("host", domain.alias("domain"), suffix.alias("suffix"), "bad", "seen")
+    hosts = stored(outcomes.select("host", domain.alias("domain"), suffix.alias("suffix"), "bad", "seen"),
+                   "host_outcomes")
     add_up = (F.sum("bad").alias("bad"), F.sum("seen").alias("seen"))
     domains = hosts.groupBy("domain", "suffix").agg(*add_up)
-    suffixes = domains.groupBy("suffix").agg(*add_up)
-    total = suffixes.agg(*add_up).first()
-    overall = total["bad"] / total["seen"] if total["seen"] else 0.0
-
-    def shrunk(prior, strength):
-        return (F.col("bad") + prior * strength) / (F.col("seen") + strength)
-
-    by_suffix = suffixes.select("suffix", shrunk(F.lit(overall), _strength(suffixes)).alias("p"))
-    by_domain = (domains.join(by_suffix, "suffix")
-                 .select("domain", "suffix", shrunk(F.col("p"), _strength(domains)).alias("p")))
-    strength = _strength(hosts)
+    suffixes = domains.groupBy("suffix").agg(*add_up).withColumn("root", F.lit(0))
+    root = hosts.sparkSession.range(1).select(
+        F.lit(0).alias("root"), F.lit(0.5).alias("p"), F.lit(2.0).alias("worth"))
+    by_suffix = _with_prior(suffixes, root, "root", _agreement(suffixes))
+    by_domain = _with_prior(domains, by_suffix, "suffix", _agreement(domains))
+    by_host = _with_prior(hosts, by_domain, "domain", _agreement(hosts))
+    evidence = F.col("seen") + F.col("worth")
     mean = F.col("bad_rate")
-    return (hosts.join(by_domain, ["domain", "suffix"])
-            .select("host", "seen", shrunk(F.col("p"), strength).alias("bad_rate"))
-            .select("host", "bad_rate", (mean - z * F.sqrt(
-                mean * (1 - mean) / (F.col("seen") + strength + 1))).alias("bad_floor")))
+    return (by_host.select("host", evidence.alias("evidence"),
+                           ((F.col("bad") + F.col("p") * F.col("worth")) / evidence).alias("bad_rate"))
+            .select("host", "bad_rate",
+                    (mean - z * F.sqrt(mean * (1 - mean) / (F.col("evidence") + 1))).alias("bad_floor")))
 
 
 def judge_urls(pages: DataFrame, block: Sequence[str], allow: Sequence[str],
                limit: float = 0.5) -> DataFrame:
     """``page_id, host, path, rule, verdict, bad_rate`` of every page.
 
-    The longest fitting rule decides. Pages that a rule decides are the
-    labelled outcomes from which hosts get their reputation; any other page
-    is blocked when its host's ``bad_floor`` exceeds ``limit``. A null url, or
+    The longest fitting rule decides. Pages decided by a rule for whole hosts
+    are the labelled outcomes from which hosts get their reputation; a rule for
+    one path says nothing about a host's other pages. Any other page is blocked
+    when its host's ``bad_floor`` exceeds ``limit``. A null url, or
     one without ``://``, has the empty host, judged like any other. Rules are
     part of the plan, so they should number in the hundreds at most.
     """
     judged = (pages.select("page_id", url_host().alias("host"), url_path().alias("path"))
               .withColumn("rule", rule_for("host", "path", [*block, *allow])))
     blocked = reduce(lambda a, b: a | b, (F.col("rule") == r for r in block), F.lit(False))
-    by_host = judged.groupBy("host").agg(
-        F.coalesce(F.sum(F.when(F.col("rule").isNotNull(), blocked.cast("long"))), F.lit(0)).alias("bad"),
-        F.count("rule").alias("seen"))
+    whole_host = F.coalesce(F.col("rule").endswith("/") & (F.instr("rule", "/") == F.length("rule")), F.lit(False))
+    by_host = judged.groupBy("host").agg(F.count_if(whole_host & blocked).alias("bad"),
+                                         F.count_if(whole_host).alias("seen"))
     verdict = F.when(F.when(F.col("rule").isNotNull(), blocked)
                      .otherwise(F.col("bad_floor") > limit), "block").otherwise("allow")
     return (judged.join(host_reputation(by_host), "host")
