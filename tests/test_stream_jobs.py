@@ -10,6 +10,7 @@ CASES = [
     (stream_jobs.stream_article_ingest, stream_sql.STREAM_ARTICLE_INGEST_SQL),
     (stream_jobs.stream_term_counts, stream_sql.STREAM_TERM_COUNTS_SQL),
     (stream_jobs.stream_keyword_search, stream_sql.STREAM_KEYWORD_SEARCH_SQL),
+    (stream_jobs.stream_search_alerts, stream_sql.STREAM_SEARCH_ALERTS_SQL),
     (stream_jobs.stream_apply_revisions, stream_sql.STREAM_APPLY_REVISIONS_SQL),
     (stream_jobs.windowed_trending_terms, stream_sql.WINDOWED_TRENDING_TERMS_SQL),
 ]

@@ -112,11 +112,12 @@ def read_versioned(spark: SparkSession, path: str, key: str = "id") -> DataFrame
     return live(spark, path, stored_rows(spark, path), key)
 
 
-def merge_runs(spark: SparkSession, path: str, rows: DataFrame | None = None, after: int = MERGE_AFTER) -> None:
+def merge_runs(spark: SparkSession, path: str, rows: DataFrame | None = None, after: int = MERGE_AFTER,
+               key: str = "id") -> None:
     """Write the table anew as a whole once it has more than ``after`` updates.
     ``rows`` are its current rows, if another form than they have is wanted."""
     _, _, updates = _current(spark, path)
     if len(updates) > after:
         run, group = max(updates), f"whole-{uuid.uuid4().hex}"
-        (read_versioned(spark, path) if rows is None else rows).write.parquet(f"{path}/rows/{group}")
+        (read_versioned(spark, path, key) if rows is None else rows).write.parquet(f"{path}/rows/{group}")
         _publish(spark, path, run, group, whole=True)

@@ -21,6 +21,7 @@ from textmine.sources.tables import (
     news_articles,
     table_path,
 )
+from textmine.streaming import alerts
 from textmine.streaming import jobs as streams
 
 
@@ -69,6 +70,16 @@ def stream_keyword_search(spark, base_dir):
     return spark.read.parquet(out).select("request_id", "rank", "tf", "id", "title")
 
 
+def stream_search_alerts(spark, base_dir):
+    """For searches that found nothing, the first article that uses the word,
+    told as articles and requests arrive."""
+    state = alerts.new_alert_state(spark)
+    _run(alerts.search_alerts(_stream_of(spark, base_dir, "news_articles"),
+                              _stream_of(spark, base_dir, "search_requests"), state,
+                              os.path.join(state, "checkpoint")))
+    return alerts.read_alerts(spark, state)
+
+
 def stream_apply_revisions(spark, base_dir):
     """The current-articles table kept up to date from the revision feed."""
     news = news_articles(spark, base_dir)

@@ -16,6 +16,17 @@ STREAM_KEYWORD_SEARCH_SQL = index_sql.BATCH_KEYWORD_SEARCH_SQL
 
 STREAM_APPLY_REVISIONS_SQL = revision_sql.APPLY_ARTICLE_REVISIONS_SQL
 
+STREAM_SEARCH_ALERTS_SQL = with_index(f"""
+, uses AS (
+  SELECT landed_at, id, title, lower(unnest(regexp_extract_all(concat_ws(' ', title, content),
+         '[A-Za-z]{{2,}}'))) AS term FROM usable_rows),
+firsts AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY term ORDER BY landed_at, id, title DESC) AS r
+    FROM uses WHERE term NOT IN ({_STOP})) WHERE r = 1)
+SELECT request_id, id, title, landed_at FROM search_requests JOIN firsts ON term = word
+WHERE landed_at > requested_at""")
+
 WINDOWED_TRENDING_TERMS_SQL = with_index(f"""
 , counted AS (
   SELECT CAST(try_strptime(published, '%Y-%m-%d') AS DATE) AS day, title, content
