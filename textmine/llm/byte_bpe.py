@@ -9,7 +9,6 @@ merged pair enter the index anew.
 from __future__ import annotations
 
 import base64
-import ctypes
 import hashlib
 import heapq
 from collections import defaultdict
@@ -22,7 +21,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from textmine.llm.text_batches import Lookup, pieces, widened
+from textmine.llm.text_batches import Lookup, frugal, pieces, widened
 
 REMEMBERED_WORDS = 300_000
 _PIECE_BYTES = 4 << 20
@@ -126,8 +125,8 @@ def _replay(path: str) -> MergeReplay:
 
 @contextmanager
 def _encoder(path: str, remembered: int) -> Iterator[MergeReplay]:
-    """The encoder of one task. Its words and the memory they took are given
-    back at the end, as the worker lives on and may run other work."""
+    """The encoder of one task, which forgets its words at the end, as the
+    worker lives on and may run other work."""
     replay = _replay(path)
     replay.remembered = remembered
     try:
@@ -135,10 +134,6 @@ def _encoder(path: str, remembered: int) -> Iterator[MergeReplay]:
     finally:
         replay.remembered = REMEMBERED_WORDS
         replay.forget()
-        pa.default_memory_pool().release_unused()
-        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
-        if trim:
-            trim(0)
 
 
 def encode_texts(docs: DataFrame, ranks: str, remembered: int = REMEMBERED_WORDS) -> DataFrame:
@@ -152,6 +147,7 @@ def encode_texts(docs: DataFrame, ranks: str, remembered: int = REMEMBERED_WORDS
     """
     kept = docs.drop("n_tokens", "token_ids", "decoded")
 
+    @frugal
     def run(batches):
         with _encoder(ranks, remembered) as replay:
             table = [replay.tokens.get(i, b"") for i in range(max(replay.tokens) + 1)]

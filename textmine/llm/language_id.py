@@ -16,7 +16,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, functions as F
 
-from textmine.llm.text_batches import joined, pieces, widened
+from textmine.llm.text_batches import frugal, joined, pieces, widened
 
 UNDETERMINED = "und"
 BINS = 1 << 17
@@ -147,6 +147,7 @@ def identify(docs: DataFrame, model: LanguageModel, steps: int = 12,
     shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.log_p))
     kept = docs.drop("lang_pred", "score")
 
+    @frugal
     def tag(batches):
         languages, log_p = shared.value
         names = pa.array([*languages, UNDETERMINED], pa.string())

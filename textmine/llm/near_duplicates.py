@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from textmine.llm.blocks import block_pairs, in_block_pairs
-from textmine.llm.text_batches import WordHasher, joined, mix, pieces, word_bounds
+from textmine.llm.text_batches import WordHasher, frugal, give_back_memory, joined, mix, pieces, word_bounds
 from textmine.operators.components import connected_components
 from textmine.session import stored
 
@@ -86,6 +86,7 @@ def may_reach(threshold: float, above: np.ndarray, below: np.ndarray, a: np.ndar
 def sketch(docs: DataFrame, words: int) -> DataFrame:
     """``doc_id, n_shingles, sum_a, sum_b, bands, registers``: two sums tell
     sets apart, ``bands`` has a key for each band."""
+    @frugal
     def run(batches):
         shingler = Shingler(words)
         for piece in pieces(batches):
@@ -112,6 +113,7 @@ def sketch(docs: DataFrame, words: int) -> DataFrame:
 
 def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
     """``doc_id, shingles`` with every distinct hash."""
+    @frugal
     def run(batches):
         shingler = Shingler(words)
         for piece in pieces(batches):
@@ -169,8 +171,13 @@ def _open_pairs(mates: DataFrame, sketches: DataFrame, components: DataFrame,
         found = np.concatenate(out) if out else np.zeros((0, 2), dtype=np.int64)
         return pd.DataFrame({"a": found.min(axis=1, initial=1 << 62), "b": found.max(axis=1, initial=-(1 << 62))})
 
+    def task(part: pd.DataFrame) -> pd.DataFrame:
+        found = compare(part)
+        give_back_memory()
+        return found
+
     return (in_block_pairs(rows, "key", "mates", "doc_id").groupBy("part")
-            .applyInPandas(compare, "a long, b long"))
+            .applyInPandas(task, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:

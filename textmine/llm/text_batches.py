@@ -6,7 +6,9 @@ memory of a task depends on its longest document, not on its partition.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import ctypes
+from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,25 @@ _BACK = pow(_STEP, -1, 1 << 64)
 _BYTE_HASH = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
+def give_back_memory() -> None:
+    """Return memory that this process holds but no longer uses to the system."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
+
+
+def frugal(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """``run``, a function over a task's batches, giving memory back at the end:
+    Python workers live on while later stages run beside them."""
+    @wraps(run)
+    def task(batches):
+        yield from run(batches)
+        give_back_memory()  # only now are the local arrays of ``run`` free
+
+    return task
+
+
 def pieces(batches: Iterable[pa.RecordBatch], text: str = "text",
            limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that a piece holds about ``limit`` bytes of text; a
