@@ -25,6 +25,8 @@ CASES = [
     ("relevance_search", "RELEVANCE_SEARCH_SQL"),
     ("related_articles_by_tfidf", "RELATED_ARTICLES_BY_TFIDF_SQL"),
     ("search_spelling_suggestions", "SEARCH_SPELLING_SUGGESTIONS_SQL"),
+    ("phrase_search", "PHRASE_SEARCH_SQL"),
+    ("term_cooccurrence", "TERM_COOCCURRENCE_SQL"),
 ]
 
 

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmine.operators import index as ix
-from textmine.operators import relevance, search
+from textmine.operators import cooccurrence, phrases, relevance, search
 from textmine.operators.articles import article_count as count_articles
+from textmine.operators.articles import usable_articles
 from textmine.session import new_table_path
 from textmine.sources.tables import news_articles, related_requests, search_requests
 
@@ -155,6 +156,21 @@ def relevance_search(spark, base_dir):
     return relevance.relevance_search(tf, catalog, search_requests(spark, base_dir), TOP_K)
 
 
+def phrase_search(spark, base_dir):
+    """The five articles that use each logged search most often as an exact
+    phrase, found in a stored index of word positions."""
+    usable = usable_articles(news_articles(spark, base_dir))
+    positions = write_table(phrases.word_positions(usable), "word_positions")
+    return phrases.phrase_search(positions, ix.title_catalog(usable), search_requests(spark, base_dir), TOP_K)
+
+
+def term_cooccurrence(spark, base_dir):
+    """For every term the five that most often appear in the same articles,
+    written as a table of query suggestions."""
+    tf, _ = _stored_index(spark, base_dir)
+    return write_table(cooccurrence.term_cooccurrence(tf, TOP_K), "term_suggestions", ["term", "rank"])
+
+
 def search_spelling_suggestions(spark, base_dir):
     """The closest term for every logged search word that finds nothing."""
     return relevance.spelling_suggestions(load_index(spark, base_dir)[1], search_requests(spark, base_dir))

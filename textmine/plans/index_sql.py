@@ -165,3 +165,31 @@ best AS (
     SELECT *, row_number() OVER (PARTITION BY word ORDER BY distance, df DESC, term) AS r FROM near WHERE distance <= 2)
   WHERE r = 1)
 SELECT word, n_requests, term AS suggestion, distance::INTEGER AS distance FROM missed LEFT JOIN best USING (word)""")
+
+PHRASE_SEARCH_SQL = with_index("""
+, asked AS (
+  SELECT request_id, list_transform(regexp_extract_all(word, '[A-Za-z]{2,}'), lambda w: lower(w)) AS phrase
+  FROM search_requests WHERE word IS NOT NULL),
+texts AS (
+  SELECT id, list_transform(regexp_extract_all(concat_ws(' ', title, content), '[A-Za-z]{2,}'), lambda w: lower(w)) AS words
+  FROM usable_rows),
+places AS (SELECT id, words, unnest(range(1, len(words) + 1)) AS place, unnest(words) AS word FROM texts),
+uses AS (
+  SELECT phrase, id, count(*) AS n
+  FROM (SELECT DISTINCT phrase FROM asked WHERE len(phrase) > 0) JOIN places ON word = phrase[1]
+  WHERE list_slice(words, place, place + len(phrase) - 1) = phrase GROUP BY phrase, id)
+SELECT request_id, rank, id, title, n::BIGINT AS n_uses FROM asked JOIN (
+  SELECT *, row_number() OVER (PARTITION BY phrase ORDER BY n DESC, id)::INTEGER AS rank
+  FROM uses) USING (phrase) JOIN catalog USING (id) WHERE rank <= 5""")
+
+TERM_COOCCURRENCE_SQL = with_index("""
+, freq AS (SELECT term, count(*) AS df FROM tf GROUP BY term),
+pairs AS (
+  SELECT a.term, b.term AS other_term, count(*) AS n_articles
+  FROM tf a JOIN tf b ON a.id = b.id AND a.term <> b.term GROUP BY a.term, b.term),
+shares AS (
+  SELECT p.*, n_articles / (a.df + b.df - n_articles) AS share
+  FROM pairs p JOIN freq a ON a.term = p.term JOIN freq b ON b.term = other_term)
+SELECT term, rank, other_term, n_articles, share FROM (
+  SELECT *, row_number() OVER (PARTITION BY term ORDER BY share DESC, n_articles DESC, other_term)::INTEGER AS rank
+  FROM shares) WHERE rank <= 5""")
