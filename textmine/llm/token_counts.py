@@ -5,7 +5,8 @@ there and stands next to the last token of the shorter prefix without a merge
 crossing between them. One pass over the end positions therefore gives the
 count at every prefix, so truncation and budget questions need no second
 encoding. Words are handled in large groups, one array operation for all words
-at a time, and remembered by each task.
+at a time, and remembered by each task. Very long words are walked through one
+by one, since an array operation for each of their bytes would serve few words.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from textmine.llm.text_batches import Lookup, pieces
 REMEMBERED_WORDS = 500_000
 _PIECE_BYTES = 4 << 20
 _GROUP_BYTES = 1 << 17
+_LONG_WORD = 1024
 _STEP = 0x9E3779B97F4A7C15
 _BACK = pow(_STEP, -1, 1 << 64)
 _BYTE_HASH = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -63,6 +65,8 @@ class PrefixCounter:
             self._left[whole], self._right[whole], self._born[whole] = vocab[a], vocab[b], rank
             pairs.setdefault(vocab[a] << 32 | vocab[b], rank)
         self._pairs = Lookup(np.array(list(pairs)), np.array(list(pairs.values())))
+        self._ranks = pairs
+        self._parts = list(zip(self._left.tolist(), self._right.tolist(), self._born.tolist()))
 
         by_length: dict[tuple[int, bool], list[tuple[int, int]]] = {}
         for token, number in vocab.items():
@@ -101,12 +105,9 @@ class PrefixCounter:
             b = np.where(older, b, self._left[b])
         return apart
 
-    def prefix_counts(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Tokens of every prefix of every non-empty word, taken as a word of
-        its own, in one array, and the place of each word's last."""
-        sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
-        ends = np.cumsum(sizes)
-        data = np.frombuffer(b"".join(words), dtype=np.uint8)
+    def _found(self, data: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Start, number and length of every token that occurs in ``data``, and
+        whether it ends a word; ``room`` has the bytes left in each byte's word."""
         n = len(data)
         down = np.full(n + 1, _BACK, dtype=np.uint64)
         up = np.full(n + 1, _STEP, dtype=np.uint64)
@@ -115,8 +116,6 @@ class PrefixCounter:
         np.cumprod(up, out=up)
         total = np.zeros(n + 1, dtype=np.uint64)
         np.cumsum(_BYTE_HASH[data] * up[:n], out=total[1:])
-        within = np.arange(n) - np.repeat(ends - sizes, sizes)
-        room = np.repeat(ends, sizes) - np.arange(n)
 
         starts, lengths, tokens, closing = [], [], [], []
         at, keys, done = np.arange(n), total[:0], 0
@@ -129,9 +128,18 @@ class PrefixCounter:
             tokens.append(numbers)
             lengths.append(np.full(len(hit), length))
             closing.append(np.full(len(hit), closes))
-        start, token = np.concatenate(starts), np.concatenate(tokens)
-        end = start + np.concatenate(lengths) - 1
-        closes = np.concatenate(closing)
+        return tuple(map(np.concatenate, (starts, tokens, lengths, closing)))
+
+    def prefix_counts(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of every prefix of every non-empty word, taken as a word of
+        its own, in one array, and the place of each word's last."""
+        sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
+        ends = np.cumsum(sizes)
+        data = np.frombuffer(b"".join(words), dtype=np.uint8)
+        n = len(data)
+        within = np.arange(n) - np.repeat(ends - sizes, sizes)
+        start, token, length, closes = self._found(data, np.repeat(ends, sizes) - np.arange(n))
+        end = start + length - 1
         order = np.argsort(within[end], kind="stable")
         start, token, end, closes = start[order], token[order], end[order], closes[order]
         cuts = np.searchsorted(within[end], np.arange(sizes.max(initial=0) + 1))
@@ -150,6 +158,44 @@ class PrefixCounter:
             closed[e[c]] = so_far[c]
         return closed, ends - 1
 
+    def _apart_one(self, a: int, b: int) -> bool:
+        """The same as ``_apart`` for one pair."""
+        until_a = until_b = 1 << 40
+        while True:
+            rank = self._ranks.get(a << 32 | b)
+            if rank is not None and rank < until_a and rank <= until_b:
+                return False
+            (_, end_a, born_a), (start_b, _, born_b) = self._parts[a], self._parts[b]
+            if born_a < 0 and born_b < 0:
+                return True
+            if born_a >= born_b:
+                a, until_a = end_a, born_a
+            else:
+                b, until_b = start_b, born_b
+
+    def count_long(self, word: bytes) -> int:
+        """Tokens of one word of any length, in time that grows with it and with
+        memory for a stretch of it."""
+        data = np.frombuffer(word, dtype=np.uint8)
+        reach = max(length for length, _ in self._tokens)
+        ended = {-1: (-1, 0)}  # last token and count of the prefixes that end ahead
+        here, before = -1, None
+        for a in range(0, len(word), _GROUP_BYTES):
+            part = data[a:a + _GROUP_BYTES + reach]
+            found = self._found(part, np.arange(len(part), 0, -1))
+            start, _, length, closes = found
+            kept = np.flatnonzero((start < _GROUP_BYTES) & (~closes | (a + start + length == len(word))))
+            kept = kept[np.argsort(start[kept], kind="stable")]
+            for at, token, size, last in zip(*(column[kept].tolist() for column in found)):
+                if a + at != here:
+                    here = a + at
+                    before = ended.pop(here - 1, None)
+                if before and (before[0] < 0 or self._apart_one(before[0], token)):
+                    if last:
+                        return before[1] + 1
+                    ended[here + size - 1] = token, before[1] + 1
+        return 0
+
     def words(self, text: str) -> tuple[list[str], int]:
         """The words a text splits into, and its number of special tokens."""
         parts = self._special.split(text)
@@ -167,12 +213,18 @@ class PrefixCounter:
         if len(self._counts) + len(new) > REMEMBERED_WORDS:
             self._counts.clear()
             new = list({w for found, _ in split for w in found})
+        long = {w: self.count_long(w.encode()) for w in new if len(w) > _LONG_WORD}
+        new = [w for w in new if w not in long] if long else new
         sizes = np.cumsum([len(w) for w in new]) // _GROUP_BYTES
         cuts = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(new)] if new else []
         for a, b in zip(cuts, cuts[1:]):
             counts, at = self.prefix_counts([w.encode() for w in new[a:b]])
             self._counts.update(zip(new[a:b], counts[at].tolist()))
-        return [sum(map(self._counts.__getitem__, found)) + n for found, n in split]
+        self._counts.update(long)
+        counts = [sum(map(self._counts.__getitem__, found)) + n for found, n in split]
+        for word in long:  # too large to remember
+            del self._counts[word]
+        return counts
 
 
 @lru_cache(maxsize=1)
