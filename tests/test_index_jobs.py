@@ -26,6 +26,7 @@ CASES = [
     ("related_articles_by_tfidf", "RELATED_ARTICLES_BY_TFIDF_SQL"),
     ("search_spelling_suggestions", "SEARCH_SPELLING_SUGGESTIONS_SQL"),
     ("phrase_search", "PHRASE_SEARCH_SQL"),
+    ("key_phrases", "KEY_PHRASES_SQL"),
     ("term_cooccurrence", "TERM_COOCCURRENCE_SQL"),
 ]
 

@@ -159,9 +159,13 @@ def relevance_search(spark, base_dir):
 def phrase_search(spark, base_dir):
     """The five articles that use each logged search most often as an exact
     phrase, found in a stored index of word positions."""
-    usable = usable_articles(news_articles(spark, base_dir))
-    positions = write_table(phrases.word_positions(usable), "word_positions")
-    return phrases.phrase_search(positions, ix.title_catalog(usable), search_requests(spark, base_dir), TOP_K)
+    positions, catalog = _stored_positions(spark, base_dir)
+    return phrases.phrase_search(positions, catalog, search_requests(spark, base_dir), TOP_K)
+
+
+def key_phrases(spark, base_dir):
+    """The five phrases that tell most about each article."""
+    return phrases.key_phrases(*_stored_positions(spark, base_dir), TOP_K)
 
 
 def term_cooccurrence(spark, base_dir):
@@ -189,3 +193,9 @@ def _stored_index(spark, base_dir):
     """Term counts and catalogue written once, for jobs that read them often."""
     _, tf, catalog = load_index(spark, base_dir)
     return write_table(tf, "term_counts"), write_table(catalog, "title_catalog")
+
+
+def _stored_positions(spark, base_dir):
+    """The stored index of word positions and the catalogue of its articles."""
+    usable = usable_articles(news_articles(spark, base_dir))
+    return write_table(phrases.word_positions(usable), "word_positions"), ix.title_catalog(usable)

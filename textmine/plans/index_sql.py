@@ -193,3 +193,28 @@ shares AS (
 SELECT term, rank, other_term, n_articles, share FROM (
   SELECT *, row_number() OVER (PARTITION BY term ORDER BY share DESC, n_articles DESC, other_term)::INTEGER AS rank
   FROM shares) WHERE rank <= 5""")
+
+KEY_PHRASES_SQL = with_index(f"""
+, texts AS (
+  SELECT id, row_number() OVER () AS text,
+         list_transform(regexp_extract_all(concat_ws(' ', title, content), '[A-Za-z]{{2,}}'), lambda w: lower(w)) AS words
+  FROM usable_rows),
+places AS (SELECT id, text, unnest(range(len(words))) AS place, unnest(words) AS a FROM texts),
+following AS (
+  SELECT id, a, lead(a) OVER w AS b, lead(a, 2) OVER w AS c, lead(a, 3) OVER w AS d
+  FROM places WINDOW w AS (PARTITION BY text ORDER BY place)),
+sequences AS (
+  SELECT id, a, b AS z, 2 AS words, concat_ws(' ', a, b) AS phrase FROM following WHERE b IS NOT NULL
+  UNION ALL SELECT id, a, c, 3, concat_ws(' ', a, b, c) FROM following WHERE c IS NOT NULL
+  UNION ALL SELECT id, a, d, 4, concat_ws(' ', a, b, c, d) FROM following WHERE d IS NOT NULL),
+uses AS (
+  SELECT id, phrase, words, count(*) AS n_uses FROM sequences
+  WHERE a NOT IN ({_STOP}) AND z NOT IN ({_STOP}) GROUP BY id, phrase, words),
+spread AS (SELECT phrase, count(*) AS n_articles FROM uses GROUP BY phrase HAVING count(*) >= 3),
+scores AS (
+  SELECT id, phrase, n_uses, n_articles,
+         round(n_uses * words * ln(((SELECT count(*) FROM catalog) + 1) / (n_articles + 1.0::DOUBLE)), 9) AS score
+  FROM uses JOIN spread USING (phrase))
+SELECT id, rank, phrase, n_uses, n_articles, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY score DESC, phrase)::INTEGER AS rank FROM scores)
+WHERE rank <= 5""")
