@@ -73,3 +73,19 @@ def test_a_batch_that_stops_half_way_is_repeated(spark, tmp_path, monkeypatch, t
     follow(spark, tmp_path, state)
     got = [tuple(r) for r in alerts.read_alerts(spark, state).collect()]
     assert len(got) == len(WANT) and set(got) == WANT
+
+
+def test_texts_of_one_moment_are_not_brought_together(spark, tmp_path, capsys):
+    land(spark, tmp_path / "articles", ARTICLE, ARTICLES)
+    known = spark.createDataFrame([("amber", at(0), 3, "Older")], alerts.FIRST_USES)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        uses = alerts.first_uses(spark.read.parquet(str(tmp_path / "articles")), known)
+        capsys.readouterr()
+        uses.explain()
+        assert "hashpartitioning(landed_at#" not in capsys.readouterr().out
+        got = {r.term: (r.id, r.title) for r in uses.collect()}
+        assert got["comet"] == (5, "Early") and got["fjord"] == (7, "B") and "amber" not in got
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -14,8 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 from textmine.functions.text import TERM_PATTERN
 from textmine.operators.articles import usable_articles
 from textmine.operators.index import explode_terms
+from textmine.operators.key_filter import rows_with_keys
 from textmine.plans import storage
-from textmine.session import new_table_path
+from textmine.session import new_table_path, stored
 
 FIRST_USES = "term string, landed_at timestamp, id long, title string"
 WAITING = "request_id long, term string, requested_at timestamp"
@@ -47,13 +48,14 @@ def first_uses(news: DataFrame, known: DataFrame) -> DataFrame:
 
     Ties go to the smaller id, then the greater title. Titles are looked up only
     for terms that turn out to be new, which are few once the corpus has grown.
+    Texts are not shuffled, as very many may have landed at one moment.
     """
     usable = usable_articles(news, "landed_at")
     earliest = explode_terms(usable, keep=("landed_at",)).groupBy("term").agg(F.min("landed_at").alias("landed_at"))
     old = known.select("term", F.struct("landed_at", "id", "title").alias("old"))
-    fresh = (earliest.join(old, "term", "left")
-             .where(F.col("old").isNull() | (F.col("landed_at") <= F.col("old.landed_at"))))
-    rows = usable.join(fresh.select("landed_at").distinct(), "landed_at", "left_semi")
+    fresh = stored(earliest.join(old, "term", "left")
+                   .where(F.col("old").isNull() | (F.col("landed_at") <= F.col("old.landed_at"))), "fresh_terms")
+    rows = rows_with_keys(usable, "landed_at", fresh.select("landed_at"))
     found = explode_terms(rows.withColumn("head", F.col("title")), keep=("landed_at", "id", "head"))
     best = (found.join(fresh, ["term", "landed_at"])
             .select("term", "landed_at", "id", F.col("head").alias("title"))
