@@ -11,10 +11,13 @@ value like any other, and empty tables stay empty.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from textmine.llm import byte_bpe, language_id, near_duplicates, ngram_quality, source_mixing
 from textmine.llm.jobs import vocabulary
+from textmine.operators.key_filter import rows_with_keys
 from textmine.session import stored
 from textmine.sources.tables import read_table
 
@@ -57,7 +60,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str)
              .agg(F.min_by("row_key", F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first"),
                   F.count("*").alias("n")).where("n > 1"))
     copies = members.join(first, "component_id").where("row_key != first").select("row_key")
-    return unpacked(keyed.join(stored(copies, "copy_keys"), "row_key", "left_anti"), docs.columns)
+    kept = keyed.select("row_key").join(copies, "row_key", "left_anti")
+    return unpacked(rows_with_keys(keyed, "row_key", kept), docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -65,9 +69,11 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFr
     id, or have none, are taken as often as the most taken of them."""
     taken = (source_mixing.mix_sources(docs).where("copies > 0")
              .groupBy(F.col("doc_id").alias("id")).agg(F.max("copies").alias("copies")))
-    repeats = stored(taken, "taken_ids").select("id", F.explode(F.sequence(F.lit(1), "copies")))
-    return (docs.join(repeats, docs["doc_id"].eqNullSafe(repeats["id"]))
-            .select(*[docs[c] for c in docs.columns]))
+    taken = stored(taken, "taken_ids")
+    most = taken.agg(F.max("copies")).first()[0] or 0
+    times = [rows_with_keys(docs, "doc_id", taken.where(F.col("copies") >= n).select("id"))
+             for n in range(1, most + 1)]
+    return reduce(DataFrame.unionAll, times, docs.limit(0))
 
 
 def encode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
